@@ -1,0 +1,21 @@
+"""Join helpers: broadcasting only what is proven small."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Dimension sides up to this many rows are broadcast; larger ones are shuffled.
+BROADCAST_ROW_LIMIT = 1_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Hint a broadcast only after checking the side holds at most ``max_rows`` rows.
+
+    The check reads at most ``max_rows + 1`` rows. Beyond the limit the side is
+    returned unchanged, so the planner falls back to a shuffled join (and AQE may
+    still broadcast it if its runtime size turns out small).
+    """
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df
