@@ -42,22 +42,20 @@ def build_session(app_name: str = "kraal", master: str | None = None,
 def storage_root(spark: SparkSession) -> str:
     """Shared folder for checkpoints and tables that jobs write.
 
-    Taken from ``spark.checkpoint.dir`` when the cluster names one. In local
-    mode without that setting a fresh temporary folder is used (and recorded in
-    the session), since every task then runs on this machine. On a cluster the
-    setting is required: a machine-local folder would not survive executor loss.
+    Taken from ``spark.checkpoint.dir`` when the cluster names one, or from the
+    checkpoint folder already set on the context. In local mode without either,
+    a fresh temporary folder becomes the context's checkpoint folder, since every
+    task then runs on this machine. On a cluster the setting is required: a
+    machine-local folder would not survive the loss of an executor.
     """
-    root = spark.conf.get(CHECKPOINT_CONF, None)
+    root = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
     if root:
-        spark.sparkContext.setCheckpointDir(root)
         return root.rstrip("/")
     master = spark.sparkContext.master
     if not master.startswith("local"):
         raise RuntimeError(f"set {CHECKPOINT_CONF} to a shared folder before running jobs on {master}")
-    root = tempfile.mkdtemp(prefix="kraal-")
-    spark.conf.set(CHECKPOINT_CONF, root)
-    spark.sparkContext.setCheckpointDir(root)
-    return root
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="kraal-"))
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
 def run_folder(spark: SparkSession, purpose: str) -> str:
