@@ -142,3 +142,13 @@ FROM (SELECT *, rank() OVER (PARTITION BY incident_id ORDER BY landed_at DESC, b
       FROM typed WHERE incident_id IS NOT NULL) WHERE r = 1
 UNION ALL
 SELECT DISTINCT {INCIDENT_COLUMNS_SQL} FROM typed WHERE incident_id IS NULL"""
+
+
+def calendar_dimension(spark: SparkSession, root: str) -> DataFrame:
+    """The day dimension rebuilt by rule over the span of the raw calendar (ids from its first day)."""
+    from kraal.operators.calendar import calendar_like
+    return calendar_like(raw(spark, root, DIM_DATE.raw_table))
+
+
+CALENDAR_DIMENSION_SQL = """
+SELECT DISTINCT date_id, date, month, season, is_weekend FROM calendar_days"""
