@@ -57,7 +57,18 @@ def clean_current_rows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def point_in_time_snapshot(spark: SparkSession, root: str, instant: dt.datetime = SNAPSHOT_AS_OF) -> DataFrame:
-    """Incidents as the warehouse knew them at ``instant``, read from the type 2 history."""
+    """Incidents as the warehouse knew them at ``instant``: the latest landed version of each key by then.
+
+    Equal to reading the type 2 history as of ``instant`` (``operators.silver.as_of``),
+    but needs only the batches landed by then and one shuffle on the key.
+    """
+    landed = raw(spark, root, FACT_INCIDENTS.raw_table).where(
+        F.col("landed_at") <= F.lit(instant).cast("timestamp"))
+    return full_load_current(landed, FACT_INCIDENTS).select(*FACT_INCIDENTS.columns)
+
+
+def history_as_of(spark: SparkSession, root: str, instant: dt.datetime = SNAPSHOT_AS_OF) -> DataFrame:
+    """The same snapshot read from the complete type 2 history (time travel over InsertedDate/ModifiedDate)."""
     return as_of(scd2_complete_incidents(spark, root), FACT_INCIDENTS, instant)
 
 

@@ -28,10 +28,6 @@ SQL_CASES = {
 def test_silver_matches_reference_sql(spark, request, name, scale):
     root = request.getfixturevalue(scale)
     job, sql = SQL_CASES[name]
-    if name == "point_in_time_snapshot" and scale == "odd":
-        with pytest.raises(scd.DuplicateKeyError):
-            job(spark, root).collect()
-        return
     assert_same(job(spark, root), root, sql)
 
 
@@ -44,6 +40,11 @@ def test_complete_history_matches_sql(spark, small, medium, name, sql):
         assert_same(getattr(silver, name)(spark, root), root, sql)
 
 
+def test_snapshot_equals_history_read_as_of(spark, small, medium):
+    for root in (small, medium):
+        assert _rows(silver.point_in_time_snapshot(spark, root)) == _rows(silver.history_as_of(spark, root))
+
+
 def test_conflicting_rows_in_a_batch_raise(spark, odd):
     with pytest.raises(scd.DuplicateKeyError):
         silver.scd2_complete_incidents(spark, odd).collect()
