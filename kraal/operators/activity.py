@@ -197,9 +197,11 @@ def response_by_seniority(incidents: DataFrame, patrols: DataFrame, rangers: Dat
                           senior_years: int = SENIOR_YEARS) -> DataFrame:
     """Arrest rate of incidents by who patrolled their zone that day: a senior ranger, anyone, or nobody."""
     seniors = senior_ranger_ids(rangers, senior_years).withColumn("_senior", F.lit(True))
+    # Distinct (zone, day, ranger) first: the ranger lookup never sees raw patrol rows.
     presence = (patrols.where(F.col("date").isNotNull())
+                .select("zone_id", F.to_date("date").alias("_day"), "ranger_id").distinct()
                 .join(seniors, "ranger_id", "left")
-                .groupBy("zone_id", F.to_date("date").alias("_day"))
+                .groupBy("zone_id", "_day")
                 .agg(F.max(F.coalesce("_senior", F.lit(False))).alias("_has_senior")))
     inc = incidents.where(F.col("date").isNotNull()).withColumn("_day", F.to_date("date"))
     joined = inc.join(presence, ["zone_id", "_day"], "left")
@@ -220,12 +222,17 @@ def effort_by_experience(patrols: DataFrame, rangers: DataFrame) -> DataFrame:
     for name, upper in reversed(EXPERIENCE_BANDS):
         band = F.when(F.col("_years") <= upper, F.lit(name)).otherwise(band)
     hours = F.col("hours_patrolled")
-    return (patrols.join(years, "ranger_id", "left")
+    # Effort is summed per ranger before the experience lookup.
+    per_ranger = (patrols.groupBy("ranger_id")
+                  .agg(F.count(F.lit(1)).alias("_p"), F.sum(hours).alias("_h"),
+                       F.sum(F.when(hours.isNotNull(), F.col("sightings_count"))).alias("_s"),
+                       F.sum(F.col("risk_score").cast("double")).alias("_rs"), F.count("risk_score").alias("_rn")))
+    return (per_ranger.join(years, "ranger_id", "left")
             .groupBy(band.alias("band"))
-            .agg(F.count(F.lit(1)).alias("patrols"),
-                 F.coalesce(F.sum(hours), F.lit(0)).cast("bigint").alias("hours"),
-                 F.sum(F.when(hours.isNotNull(), F.col("sightings_count"))).alias("_sightings"),
-                 F.avg(F.col("risk_score").cast("double")).alias("mean_risk"))
+            .agg(F.sum("_p").cast("bigint").alias("patrols"),
+                 F.coalesce(F.sum("_h"), F.lit(0)).cast("bigint").alias("hours"),
+                 F.sum("_s").alias("_sightings"),
+                 F.try_divide(F.sum("_rs"), F.sum("_rn").cast("double")).alias("mean_risk"))
             .select("band", "patrols", "hours",
                     F.try_divide(F.col("_sightings").cast("double"),
                                  F.nullif(F.col("hours"), F.lit(0)).cast("double")).alias("sightings_per_hour"),

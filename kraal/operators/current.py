@@ -8,26 +8,26 @@ single shuffle on the key, with no sequential replay of batches.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kraal.specs import BATCH_ORDER, FACT_INCIDENTS, FACT_PATROL, TableSpec
 
 
 def latest_versions(batches: DataFrame, spec: TableSpec) -> DataFrame:
-    """Per non-NULL key, the distinct rows of the latest batch (landed_at, then batch_id) holding it.
-
-    One hash shuffle on the key: the window finds the latest batch of each key,
-    and the following de-duplication reuses the same partitioning (the key is
-    one of its columns), so exact repeats collapse without a second exchange.
+    """Per non-NULL key, its row from the latest batch (landed_at, then batch_id) holding it.
+
+    One aggregation on the key keeps the greatest (landed_at, batch_id, values)
+    struct. It is computed partially on the map side before the shuffle, so a
+    key landed many times (even one holding a large share of all rows) leaves
+    each map task as a single row. If a batch holds two different rows for one
+    key, the greater row by value order is kept, so the result has exactly one
+    row per key and does not depend on the plan.
     """
-    at = F.struct(*[F.col(c) for c in BATCH_ORDER])
-    keyed = batches.where(F.col(spec.key).isNotNull()).select(*spec.columns, at.alias("_at"))
-    return (keyed
-            .withColumn("_latest", F.max("_at").over(Window.partitionBy(spec.key)))
-            .where(F.col("_at") == F.col("_latest"))
-            .select(*spec.columns)
-            .distinct())
+    others = [c for c in spec.columns if c != spec.key]
+    keyed = batches.where(F.col(spec.key).isNotNull())
+    best = keyed.groupBy(spec.key).agg(F.max(F.struct(*BATCH_ORDER, *others)).alias("_row"))
+    return best.select(*[F.col(spec.key) if c == spec.key else F.col(f"_row.{c}").alias(c) for c in spec.columns])
 
 
 def null_key_rows(batches: DataFrame, spec: TableSpec) -> DataFrame:
@@ -52,14 +52,3 @@ def clean_current_patrols(batches: DataFrame) -> DataFrame:
     keyed = latest_versions(batches, FACT_PATROL)
     unkeyed = null_key_rows(batches.where(F.col("date_id").isNotNull()), FACT_PATROL)
     return keyed.unionByName(unkeyed)
-
-
-def first_landings(batches: DataFrame, spec: TableSpec) -> DataFrame:
-    """Per non-NULL key, the distinct rows of its earliest batch, with ``landed_at`` and ``batch_id``."""
-    at = F.struct(*[F.col(c) for c in BATCH_ORDER])
-    keyed = batches.where(F.col(spec.key).isNotNull()).select(*spec.columns, *BATCH_ORDER, at.alias("_at"))
-    return (keyed
-            .withColumn("_first", F.min("_at").over(Window.partitionBy(spec.key)))
-            .where(F.col("_at") == F.col("_first"))
-            .drop("_at", "_first")
-            .distinct())

@@ -39,16 +39,19 @@ def _uniform(columns, seed: int) -> Column:
 
 
 def stratified_sample(rows: DataFrame, stratum: str, fraction: float = 0.01, seed: int = 7,
-                      buckets: int = 100_000) -> DataFrame:
+                      slice_rows: int = 50_000) -> DataFrame:
     """Exactly ``ceil(fraction * n)`` rows of each stratum, chosen uniformly without replacement.
 
-    Every row gets a pseudo-random key ``u``. The strata's key ranges are cut
-    into ``buckets`` equal slices and counted per (stratum, slice) with a
-    partial aggregation; a cumulative count over the slices finds, per stratum,
-    the slices taken whole and the one slice that holds the cut. Only rows of
-    that boundary slice are ranked, so no stratum is ever sorted in one task.
+    Every row gets a pseudo-random key ``u`` fixed by its values. Each
+    stratum's key range is cut into equal slices, sized so the largest stratum
+    has about ``slice_rows`` rows per slice, and rows are counted per (stratum,
+    slice) with a partial aggregation. A cumulative count over the slices finds
+    the slices taken whole and the single slice holding the cut; only that
+    slice is ranked, so no stratum is ever sorted in one task.
     """
     cols = rows.columns
+    sizes = rows.groupBy(stratum).count().agg(F.max("count")).collect()[0][0] or 0
+    buckets = max(1, -(-sizes // slice_rows))
     keyed = rows.withColumn("_u", _uniform(cols, seed)).withColumn("_b", F.floor(F.col("_u") * buckets))
     per_slice = keyed.groupBy(stratum, "_b").agg(F.count(F.lit(1)).alias("_c"))
     w = Window.partitionBy(stratum).orderBy("_b").rowsBetween(Window.unboundedPreceding, 0)
@@ -85,22 +88,45 @@ def risk_training_rows(patrols: DataFrame, zones: DataFrame, features=MODEL_FEAT
 
 
 def least_squares(training: DataFrame, label: str = "risk_score", features=MODEL_FEATURES) -> DataFrame:
-    """Ordinary least squares with an intercept, fitted with Spark ML's distributed normal-equation solver.
+    """Ordinary least squares with an intercept, from sufficient statistics gathered in one pass.
 
-    Returns one row per term with its coefficient, the training rows and R².
+    One aggregation sums the cross products of the design matrix and the label
+    (partially on every executor); only the (k+1)x(k+1) normal equations reach
+    the driver, where they are solved. A second pass sums the squared errors
+    of the fitted model for R². Returns one row per term with its coefficient,
+    the training rows and R².
     """
-    from pyspark.ml.feature import VectorAssembler
-    from pyspark.ml.regression import LinearRegression
+    import numpy as np
 
     spark = training.sparkSession
-    assembled = VectorAssembler(inputCols=list(features), outputCol="_x").transform(training)
-    model = LinearRegression(featuresCol="_x", labelCol=label, solver="normal", regParam=0.0,
-                             elasticNetParam=0.0, standardization=False, fitIntercept=True).fit(assembled)
-    summary = model.summary
-    n = int(summary.numInstances)
-    terms = [("intercept", float(model.intercept))]
-    terms += [(f, float(c)) for f, c in zip(features, model.coefficients.toArray())]
-    return spark.createDataFrame([(t, c, n, float(summary.r2)) for t, c in terms],
+    terms = ["intercept", *features]
+    x = [F.lit(1.0)] + [F.col(f) for f in features]
+    y = F.col(label)
+    sums = [F.count(F.lit(1)).alias("n"), F.sum(y).alias("sy"), F.sum(y * y).alias("syy")]
+    for i in range(len(x)):
+        sums.append(F.sum(x[i] * y).alias(f"xy{i}"))
+        for j in range(i, len(x)):
+            sums.append(F.sum(x[i] * x[j]).alias(f"xx{i}_{j}"))
+    stats = training.agg(*sums).collect()[0]
+    n = int(stats["n"])
+    if n == 0:
+        return spark.createDataFrame([(t, None, 0, None) for t in terms],
+                                     "term string, coefficient double, n bigint, r2 double")
+    k = len(x)
+    xtx = np.zeros((k, k))
+    for i in range(k):
+        for j in range(i, k):
+            xtx[i, j] = xtx[j, i] = stats[f"xx{i}_{j}"]
+    xty = np.array([stats[f"xy{i}"] for i in range(k)])
+    beta = np.linalg.lstsq(xtx, xty, rcond=None)[0]
+    fitted = F.lit(float(beta[0]))
+    for b, f in zip(beta[1:], features):
+        fitted = fitted + F.lit(float(b)) * F.col(f)
+    mean = stats["sy"] / n
+    err = training.agg(F.sum((y - fitted) * (y - fitted)).alias("sse"),
+                       F.sum((y - F.lit(mean)) * (y - F.lit(mean))).alias("sst")).collect()[0]
+    r2 = None if not err["sst"] else 1.0 - err["sse"] / err["sst"]
+    return spark.createDataFrame([(t, float(b), n, r2) for t, b in zip(terms, beta)],
                                  "term string, coefficient double, n bigint, r2 double")
 
 

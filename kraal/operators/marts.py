@@ -179,15 +179,20 @@ def senior_ranger_need(zones: DataFrame, rangers: DataFrame, patrols: DataFrame,
     known = broadcast_if_small(zones.where(F.col("zone_id").isNotNull()).select("zone_id").distinct())
     seniors = (rangers.where(F.col("years_of_experience") >= senior_years)
                .select("ranger_id").distinct().withColumn("_senior", F.lit(True)))
-    flagged = (patrols.join(known, "zone_id", "left_semi")
-               .join(seniors, "ranger_id", "left"))
-    hours = F.col("hours_patrolled")
+    # Patrols are summed per (zone, ranger) before the ranger lookup, so skewed
+    # rangers or zones reach the join as one row each.
+    per_ranger = (patrols.join(known, "zone_id", "left_semi")
+                  .groupBy("zone_id", "ranger_id")
+                  .agg(F.sum(F.col("risk_score").cast("double")).alias("_rs"),
+                       F.count("risk_score").alias("_rn"),
+                       F.sum("hours_patrolled").alias("_h")))
+    flagged = per_ranger.join(seniors, "ranger_id", "left")
     per_zone = (flagged.groupBy("zone_id")
-                .agg(F.sum(F.col("risk_score").cast("double")).alias("_risk_sum"),
-                     F.count("risk_score").alias("_risk_n"),
-                     F.avg(F.col("risk_score").cast("double")).alias("mean_risk"),
-                     F.sum(hours).cast("bigint").alias("hours"),
-                     F.sum(F.when(F.col("_senior"), hours)).cast("bigint").alias("senior_hours")))
+                .agg(F.sum("_rs").alias("_risk_sum"),
+                     F.sum("_rn").alias("_risk_n"),
+                     F.try_divide(F.sum("_rs"), F.sum("_rn").cast("double")).alias("mean_risk"),
+                     F.sum("_h").cast("bigint").alias("hours"),
+                     F.sum(F.when(F.col("_senior"), F.col("_h"))).cast("bigint").alias("senior_hours")))
     everything = Window.partitionBy()
     overall = F.try_divide(F.sum("_risk_sum").over(everything), F.sum("_risk_n").over(everything))
     return (per_zone.withColumn("_overall", overall.cast("double"))

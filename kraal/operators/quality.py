@@ -31,12 +31,14 @@ def orphan_counts(fact: DataFrame, fact_name: str, column: str, dim: DataFrame,
     keys = broadcast_if_small(dim.where(F.col(dim_column).isNotNull())
                               .select(F.col(dim_column).cast("bigint").alias("_v")).distinct()
                               .withColumn("_found", F.lit(True)))
-    values = fact.select(F.col(column).cast("bigint").alias("_v"))
+    # Count fact rows per value first: a hot value becomes one row before any join.
+    values = fact.groupBy(F.col(column).cast("bigint").alias("_v")).agg(F.count(F.lit(1)).alias("_rows"))
     joined = values.join(keys, "_v", "left")
     orphan = F.col("_v").isNotNull() & F.col("_found").isNull()
-    return joined.agg(_count_if(orphan).alias("orphan_rows"),
-                      F.countDistinct(F.when(orphan, F.col("_v"))).cast("bigint").alias("orphan_values"),
-                      _count_if(F.col("_v").isNull()).alias("null_values")) \
+    return joined.agg(F.coalesce(F.sum(F.when(orphan, F.col("_rows"))), F.lit(0)).cast("bigint").alias("orphan_rows"),
+                      _count_if(orphan).alias("orphan_values"),
+                      F.coalesce(F.sum(F.when(F.col("_v").isNull(), F.col("_rows"))), F.lit(0)).cast("bigint")
+                      .alias("null_values")) \
         .select(F.lit(fact_name).alias("fact"), F.lit(column).alias("fact_column"), "*")
 
 

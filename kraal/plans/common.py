@@ -27,17 +27,25 @@ INCIDENT_COLUMNS_SQL = "incident_id, date_id, date, zone_id, incident_type, anim
 PATROL_COLUMNS_SQL = ("patrol_id, date_id, date, zone_id, ranger_id, hours_patrolled, sightings_count, "
                       "risk_score")
 
+# Latest version per key; ties inside one batch go to the greater row, compared column by column.
+INCIDENT_LATEST_ORDER_SQL = ("landed_at DESC, batch_id DESC, date_id DESC NULLS LAST, date DESC NULLS LAST, "
+                             "zone_id DESC NULLS LAST, incident_type DESC NULLS LAST, "
+                             "animals_involved DESC NULLS LAST, outcome DESC NULLS LAST, animals DESC NULLS LAST")
+PATROL_LATEST_ORDER_SQL = ("landed_at DESC, batch_id DESC, date_id DESC NULLS LAST, date DESC NULLS LAST, "
+                           "zone_id DESC NULLS LAST, ranger_id DESC NULLS LAST, hours_patrolled DESC NULLS LAST, "
+                           "sightings_count DESC NULLS LAST, risk_score DESC NULLS LAST")
+
 CLEAN_CURRENT_INCIDENTS_SQL = f"""
 cci AS (
-  SELECT DISTINCT {INCIDENT_COLUMNS_SQL}
-  FROM (SELECT *, rank() OVER (PARTITION BY incident_id ORDER BY landed_at DESC, batch_id DESC) AS r
+  SELECT {INCIDENT_COLUMNS_SQL}
+  FROM (SELECT *, row_number() OVER (PARTITION BY incident_id ORDER BY {INCIDENT_LATEST_ORDER_SQL}) AS r
         FROM incident_batches WHERE incident_id IS NOT NULL)
   WHERE r = 1 AND date_id IS NOT NULL)"""
 
 CLEAN_CURRENT_PATROLS_SQL = f"""
 ccp AS (
-  SELECT DISTINCT {PATROL_COLUMNS_SQL}
-  FROM (SELECT *, rank() OVER (PARTITION BY patrol_id ORDER BY landed_at DESC, batch_id DESC) AS r
+  SELECT {PATROL_COLUMNS_SQL}
+  FROM (SELECT *, row_number() OVER (PARTITION BY patrol_id ORDER BY {PATROL_LATEST_ORDER_SQL}) AS r
         FROM patrol_batches WHERE patrol_id IS NOT NULL)
   WHERE r = 1
   UNION ALL

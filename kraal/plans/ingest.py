@@ -202,8 +202,11 @@ def bronze_landing_read(spark: SparkSession, root: str) -> DataFrame:
 
 
 def schema_validation(spark: SparkSession, root: str) -> DataFrame:
-    """Every reason each landed incident line breaks the source schema."""
-    return landing.validate_lines(_lines_of(spark, root, FACT_INCIDENTS), FACT_INCIDENTS)
+    """Every reason each landed incident line breaks the source schema; invalid lines are quarantined."""
+    lines = _lines_of(spark, root, FACT_INCIDENTS)
+    validated = landing.validate_lines(lines, FACT_INCIDENTS)
+    quarantine_invalid_lines(lines, validated, run_folder(spark, "quarantine") + "/fact_incidents")
+    return validated
 
 
 def quarantine_invalid_lines(lines: DataFrame, validated: DataFrame, path: str) -> None:

@@ -21,7 +21,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kraal.operators import activity, marts, scd
-from kraal.operators.silver import load_dimension
+from kraal.operators.loads import restart_points
+from kraal.operators.silver import load_dimension, split_current
 from kraal.plans.common import raw
 from kraal.operators.current import latest_versions, null_key_rows
 from kraal.plans.ingest import AUDIT_SCHEMA, RUN_TS, IngestError, ingest
@@ -70,6 +71,11 @@ def refresh(spark: SparkSession, load_list: DataFrame, audit: DataFrame, sources
             incoming = bronze.withColumn("date", F.timestamp_millis("date"))
             merged = scd.merge_batch(table.read(), incoming, run_ts, spec, reinsert=True, null_safe=True)
             path = table.write(merged, batch_id)
+            clean, quarantined = split_current(table.read(), spec)
+            for side, rows in (("clean", clean), ("quarantined", quarantined)):
+                side_path = f"{warehouse}/silver/{spec.name}_{side}"
+                publish(rows, side_path, refresh=True)
+                summary.append(("silver", f"{spec.name}_{side}", side_path))
         summary.append(("silver", spec.name, path))
 
     def current(name: str) -> DataFrame | None:
@@ -114,6 +120,20 @@ def refresh(spark: SparkSession, load_list: DataFrame, audit: DataFrame, sources
     return result
 
 
+def restart(spark: SparkSession, load_list: DataFrame, audit: DataFrame, sources: dict[str, DataFrame],
+            warehouse: str, run_ts: dt.datetime, batch_id: int) -> DataFrame:
+    """Rerun only the tables whose latest load attempt did not succeed, from their safe watermark.
+
+    Batches that did land are merged again only if they are landed again, and the
+    complete merge leaves silver unchanged when they are.
+    """
+    own = _own_audit(spark, warehouse)
+    history = audit if own is None else audit.unionByName(own.select(*audit.columns))
+    pending = restart_points(history).select("tablename")
+    return refresh(spark, load_list.join(pending, "tablename", "left_semi"), audit, sources, warehouse,
+                   run_ts, batch_id)
+
+
 def _own_audit(spark: SparkSession, warehouse: str) -> DataFrame | None:
     try:
         return spark.read.schema(AUDIT_SCHEMA).parquet(f"{warehouse}/audit")

@@ -12,7 +12,7 @@ from kraal.operators import scd
 from kraal.operators.current import latest_versions, null_key_rows
 from kraal.operators.scd import conform_col
 from kraal.operators.silver import as_of, labelled_current, load_dimension
-from kraal.plans.common import INCIDENT_COLUMNS_SQL, raw
+from kraal.plans.common import INCIDENT_COLUMNS_SQL, INCIDENT_LATEST_ORDER_SQL, raw
 from kraal.specs import DIM_DATE, DIM_RANGER, DIM_ZONE, FACT_INCIDENTS, FACT_PATROL, TableSpec
 
 # Instant of the point-in-time incident snapshot.
@@ -148,8 +148,8 @@ typed AS (
   SELECT CAST(incident_id AS BIGINT) AS incident_id, CAST(date_id AS BIGINT) AS date_id,
          epoch_ms(date) AS date, CAST(zone_id AS BIGINT) AS zone_id, incident_type,
          CAST(animals_involved AS BIGINT) AS animals_involved, outcome, animals, landed_at, batch_id FROM b)
-SELECT DISTINCT {INCIDENT_COLUMNS_SQL}
-FROM (SELECT *, rank() OVER (PARTITION BY incident_id ORDER BY landed_at DESC, batch_id DESC) AS r
+SELECT {INCIDENT_COLUMNS_SQL}
+FROM (SELECT *, row_number() OVER (PARTITION BY incident_id ORDER BY {INCIDENT_LATEST_ORDER_SQL}) AS r
       FROM typed WHERE incident_id IS NOT NULL) WHERE r = 1
 UNION ALL
 SELECT DISTINCT {INCIDENT_COLUMNS_SQL} FROM typed WHERE incident_id IS NULL"""

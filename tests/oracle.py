@@ -34,7 +34,7 @@ def norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return None
-        return float(f"{v:.9g}")
+        return float(v)
     if isinstance(v, dt.datetime):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
@@ -52,12 +52,29 @@ def spark_rows(df):
     return [tuple(norm(x) for x in r) for r in df.collect()]
 
 
+def _coarse(x):
+    return round(x, 4) if isinstance(x, float) else x
+
+
 def sort_key(row):
-    return tuple((x is None, str(type(x)), x if x is not None else 0) for x in row)
+    return tuple((x is None, str(type(x)), _coarse(x) if x is not None else 0) for x in row)
+
+
+def _close(a, b):
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
+
+
+def same_rows(got, want) -> bool:
+    g, w = sorted(got, key=sort_key), sorted(want, key=sort_key)
+    return len(g) == len(w) and all(_close(x, y) for x, y in zip(g, w))
 
 
 def assert_same(df, root: str, sql: str, ordered_by: int = 0):
-    """The Spark result equals the DuckDB result as a multiset of rows.
+    """The Spark result equals the DuckDB result as a multiset of rows (floats to 1e-9).
 
     ``ordered_by`` > 0 also checks that the first that many columns come in the same order.
     """
@@ -65,9 +82,9 @@ def assert_same(df, root: str, sql: str, ordered_by: int = 0):
     assert [c.lower() for c in df.columns] == [c.lower() for c in cols], (df.columns, cols)
     got = spark_rows(df)
     want = [tuple(norm(x) for x in r) for r in rows]
-    assert sorted(got, key=sort_key) == sorted(want, key=sort_key), _diff(got, want)
+    assert same_rows(got, want), _diff(got, want)
     if ordered_by:
-        assert [r[:ordered_by] for r in got] == [r[:ordered_by] for r in want]
+        assert _close(tuple(r[:ordered_by] for r in got), tuple(r[:ordered_by] for r in want))
 
 
 def _diff(got, want):

@@ -70,7 +70,7 @@ def test_stratified_sample_counts_are_exact(spark, request, scale):
 def test_stratified_sample_on_hot_stratum(spark):
     rows = spark.range(0, 200_000).select(F.when(F.col("id") % 3 == 0, F.lit(1)).otherwise(F.col("id") % 50)
                                           .alias("g"), F.col("id"))
-    out = estimates.stratified_sample(rows, "g", 0.01, buckets=1000)
+    out = estimates.stratified_sample(rows, "g", 0.01, slice_rows=500)
     counts = {r["g"]: r["count"] for r in out.groupBy("g").count().collect()}
     sizes = {r["g"]: r["count"] for r in rows.groupBy("g").count().collect()}
     assert counts == {g: math.ceil(0.01 * n) for g, n in sizes.items()}

@@ -3,7 +3,6 @@
 import datetime as dt
 import decimal
 import json
-import math
 import os
 
 import duckdb

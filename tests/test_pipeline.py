@@ -29,3 +29,18 @@ def test_second_run_merges_into_existing_history(spark, small):
     # The same source rows landed again: the complete merge leaves the history unchanged.
     assert hist.read().count() == first
     assert hist.read().where(~F.col("is_current")).count() == 0
+
+
+def test_restart_reruns_only_unfinished_tables(spark, small):
+    warehouse = os.path.join(spark.conf.get("spark.checkpoint.dir"), "warehouse-restart")
+    audit = raw(spark, small, "load_audit").limit(0)
+    sources = pipeline.raw_sources(spark, small)
+    load_list = raw(spark, small, "load_list")
+    sources_without_zones = {k: v for k, v in sources.items() if k != "dim_zone"}
+    try:
+        pipeline.refresh(spark, load_list, audit, sources_without_zones, warehouse, dt.datetime(2024, 1, 1), 200)
+    except Exception:
+        pass
+    out = pipeline.restart(spark, load_list, audit, sources, warehouse, dt.datetime(2024, 1, 2), 201)
+    silver_tables = {r["table"] for r in out.where("layer = 'silver'").collect()}
+    assert "dim_zone" in silver_tables and "fact_patrol" not in silver_tables
