@@ -9,13 +9,19 @@ from pyspark.sql import functions as F
 BROADCAST_ROW_LIMIT = 1_000_000
 
 
+# Outcome of earlier size checks, by the plan's semantic hash and the limit.
+_checked: dict[tuple[int, int], bool] = {}
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Hint a broadcast only after checking the side holds at most ``max_rows`` rows.
 
-    The check reads at most ``max_rows + 1`` rows. Beyond the limit the side is
-    returned unchanged, so the planner falls back to a shuffled join (and AQE may
-    still broadcast it if its runtime size turns out small).
+    The check reads at most ``max_rows + 1`` rows and is remembered for the same
+    plan, so a dimension used by several reports is counted once. Beyond the
+    limit the side is returned unchanged and the planner falls back to a
+    shuffled join (AQE may still broadcast it if its runtime size is small).
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+    key = (df.semanticHash(), max_rows)
+    if key not in _checked:
+        _checked[key] = df.limit(max_rows + 1).count() <= max_rows
+    return F.broadcast(df) if _checked[key] else df

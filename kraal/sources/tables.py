@@ -12,7 +12,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
@@ -46,10 +46,12 @@ class RunTable:
             return self.spark.createDataFrame([], RUN_LOG_SCHEMA)
 
     def latest(self):
-        """Row of the latest successful run, or None."""
-        rows = (self.runs().where(F.col("status") == "SUCCESS")
-                .orderBy(F.desc("written_at"), F.desc("run_id")).limit(1).collect())
-        return rows[0] if rows else None
+        """Row of the latest successful run, or None (remembered until this table writes again)."""
+        if not hasattr(self, "_latest"):
+            rows = (self.runs().where(F.col("status") == "SUCCESS")
+                    .orderBy(F.desc("written_at"), F.desc("run_id")).limit(1).collect())
+            self._latest = rows[0] if rows else None
+        return self._latest
 
     def last_batch(self):
         run = self.latest()
@@ -68,9 +70,11 @@ class RunTable:
         """Write ``df`` as a new run, then mark it successful. Returns the run folder."""
         run_id = f"{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
         path = f"{self.base}/runs/{run_id}"
-        df.write.mode("errorifexists").parquet(path)
-        rows = self.spark.read.parquet(path).count()
-        self._log(run_id, path, "SUCCESS", batch_id, rows)
+        counted = Observation(f"rows_{run_id}")
+        df.observe(counted, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(path)
+        self._log(run_id, path, "SUCCESS", batch_id, int(counted.get["rows"]))
+        if hasattr(self, "_latest"):
+            del self._latest
         return path
 
     def _log(self, run_id, path, status, batch_id, rows):
