@@ -28,13 +28,14 @@ from kraal.operators.current import latest_versions, null_key_rows
 from kraal.plans.ingest import AUDIT_SCHEMA, RUN_TS, IngestError, ingest
 from kraal.session import run_folder
 from kraal.sources import landing
-from kraal.sources.tables import RunTable, publish
+from kraal.sources.tables import HistoryTable, RunTable, publish
 from kraal.specs import ALL_TABLES, DIMENSIONS, FACTS, TableSpec
 
 
 def silver_table(spark: SparkSession, warehouse: str, spec: TableSpec) -> RunTable:
-    schema = scd.history_schema(spec) if spec.name in FACTS else None
-    return RunTable(spark, f"{warehouse}/silver/{spec.name}", schema)
+    if spec.name in FACTS:
+        return HistoryTable(spark, f"{warehouse}/silver/{spec.name}", scd.history_schema(spec))
+    return RunTable(spark, f"{warehouse}/silver/{spec.name}")
 
 
 def reporting_rows(history: DataFrame, spec: TableSpec) -> DataFrame:
@@ -69,9 +70,9 @@ def refresh(spark: SparkSession, load_list: DataFrame, audit: DataFrame, sources
             path = table.write(load_dimension(typed, spec), batch_id)
         else:
             incoming = bronze.withColumn("date", F.timestamp_millis("date"))
-            merged = scd.merge_batch(table.read(), incoming, run_ts, spec, reinsert=True, null_safe=True)
-            path = table.write(merged, batch_id)
-            clean, quarantined = split_current(table.read(), spec)
+            delta = scd.merge_current(table.read_current(), incoming, run_ts, spec, reinsert=True, null_safe=True)
+            path = table.write(delta, batch_id)
+            clean, quarantined = split_current(table.read_current(), spec)
             for side, rows in (("clean", clean), ("quarantined", quarantined)):
                 side_path = f"{warehouse}/silver/{spec.name}_{side}"
                 publish(rows, side_path, refresh=True)
@@ -83,8 +84,9 @@ def refresh(spark: SparkSession, load_list: DataFrame, audit: DataFrame, sources
         table = silver_table(spark, warehouse, spec)
         if table.latest() is None:
             return None
-        silver = table.read()
-        return reporting_rows(silver, spec) if name in FACTS else dimension_rows(silver, spec)
+        if name in FACTS:
+            return reporting_rows(table.read_current(), spec)
+        return dimension_rows(table.read(), spec)
 
     inc, pat = current("fact_incidents"), current("fact_patrol")
     zones, days, rangers = current("dim_zone"), current("dim_date"), current("dim_ranger")

@@ -108,3 +108,58 @@ def unstage(spark: SparkSession, name: str) -> None:
 def publish(df: DataFrame, path: str, refresh: bool = True) -> None:
     """Store a mart. ``refresh`` replaces it; otherwise an existing mart is left as it is."""
     df.write.mode("overwrite" if refresh else "ignore").parquet(path)
+
+
+class HistoryTable(RunTable):
+    """Type 2 history stored as run folders that hold only what a run changes.
+
+    Each run writes ``runs/run=<id>/is_current=true`` (the full set of current
+    rows after the run) and ``runs/run=<id>/is_current=false`` (rows expired by
+    that run only). Expired rows never change again, so the history is the
+    latest successful run's current rows plus the expired rows of every
+    successful run: a daily merge rewrites the current rows, not every version
+    ever stored.
+    """
+
+    @property
+    def runs_path(self) -> str:
+        return f"{self.base}/runs"
+
+    def read(self) -> DataFrame:
+        done = [r["run_id"] for r in self.runs().where(F.col("status") == "SUCCESS").select("run_id").collect()]
+        latest = self.latest()
+        if latest is None:
+            if self.schema is None:
+                raise FileNotFoundError(f"no successful run under {self.base}")
+            return self.spark.createDataFrame([], self.schema)
+        stored = self._stored()
+        keep = ((F.col("run") == latest["run_id"]) & F.col("is_current")) | \
+               (F.col("run").isin(done) & ~F.col("is_current"))
+        columns = [f.name for f in self.schema.fields] if self.schema else [c for c in stored.columns if c != "run"]
+        return stored.where(keep).select(*columns)
+
+    def _stored(self) -> DataFrame:
+        # Partition values are discovered as text; both are predicates on folders, so runs are pruned.
+        stored = self.spark.read.parquet(self.runs_path)
+        return stored.withColumn("is_current", F.col("is_current").cast("boolean"))
+
+    def read_current(self) -> DataFrame:
+        """Current rows of the latest successful run only: the input of the next merge."""
+        latest = self.latest()
+        if latest is None:
+            return self.read()
+        columns = [f.name for f in self.schema.fields] if self.schema else None
+        current = self._stored().where((F.col("run") == latest["run_id"]) & F.col("is_current"))
+        return current.select(*columns) if columns else current.drop("run")
+
+    def write(self, df: DataFrame, batch_id: int | None = None) -> str:
+        """Write one run: the current rows after it and the rows it expired (``is_current`` false)."""
+        run_id = f"{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
+        path = f"{self.runs_path}/run={run_id}"
+        counted = Observation(f"rows_{run_id}")
+        (df.observe(counted, F.count(F.lit(1)).alias("rows"))
+         .write.mode("errorifexists").partitionBy("is_current").parquet(path))
+        self._log(run_id, path, "SUCCESS", batch_id, int(counted.get["rows"]))
+        if hasattr(self, "_latest"):
+            del self._latest
+        return path

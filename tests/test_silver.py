@@ -11,7 +11,7 @@ from kraal.operators import scd
 from kraal.plans import history as daily
 from kraal.plans import silver
 from kraal.sources.raw import read_table
-from kraal.sources.tables import RunTable
+from kraal.sources.tables import HistoryTable
 from kraal.specs import FACT_INCIDENTS, FACT_PATROL
 from tests.oracle import assert_same, spark_rows, sort_key
 
@@ -46,7 +46,7 @@ def test_snapshot_equals_history_read_as_of(spark, small, medium):
 
 
 def test_conflicting_rows_in_a_batch_raise(spark, odd):
-    with pytest.raises(scd.DuplicateKeyError):
+    with pytest.raises(Exception, match="holds different rows"):
         silver.scd2_complete_incidents(spark, odd).collect()
     with pytest.raises(Exception):
         silver.silver_fact_patrol(spark, odd).collect()
@@ -100,8 +100,8 @@ def test_three_run_scenario_complete(spark):
 @pytest.mark.parametrize("complete", [False, True], ids=["as_written", "complete"])
 def test_replay_equals_batch_by_batch_merges(spark, small, spec, complete):
     batches = read_table(spark, small, spec.raw_table)
-    table = RunTable(spark, tempfile.mkdtemp(prefix="hist-", dir=spark.conf.get("spark.checkpoint.dir")),
-                     scd.history_schema(spec))
+    table = HistoryTable(spark, tempfile.mkdtemp(prefix="hist-", dir=spark.conf.get("spark.checkpoint.dir")),
+                         scd.history_schema(spec))
     merged = daily.merge_landed_batches(batches, spec, table, reinsert=complete, null_safe=complete)
     assert merged == 3
     replay = scd.replay_complete(batches, spec) if complete else scd.replay_as_written(batches, spec)
