@@ -14,22 +14,20 @@ def epoch_millis(column: str | Column) -> Column:
     return F.unix_millis(c.cast("timestamp"))
 
 
+def silver_column(spec: TableSpec, name: str) -> Column:
+    """One source column in its silver type: int to bigint, decimal to double, time to epoch ms."""
+    if name in spec.integer_columns:
+        return F.col(name).cast("bigint").alias(name)
+    if name in spec.decimal_columns:
+        return F.col(name).cast("double").alias(name)
+    if name in spec.millis_columns:
+        return epoch_millis(name).alias(name)
+    return F.col(name)
+
+
 def conform(df: DataFrame, spec: TableSpec) -> DataFrame:
-    """Widen source types to silver types: int to bigint, decimal to double, time to epoch ms.
-
-    Only the spec's source columns are kept, in the spec's order.
-    """
-    out = []
-    for name in spec.columns:
-        if name in spec.integer_columns:
-            out.append(F.col(name).cast("bigint").alias(name))
-        elif name in spec.decimal_columns:
-            out.append(F.col(name).cast("double").alias(name))
-        elif name in spec.millis_columns:
-            out.append(epoch_millis(name).alias(name))
-        else:
-            out.append(F.col(name))
-    return df.select(*out)
+    """Widen source types to silver types; only the spec's source columns are kept, in its order."""
+    return df.select(*[silver_column(spec, name) for name in spec.columns])
 
 
 def quarantine_flag(spec: TableSpec) -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from kraal.operators import estimates
 from kraal.plans.common import current_incidents, current_patrols, raw
 from kraal.specs import FACT_PATROL
-from kraal.operators.scd import conform_col
+from kraal.functions.typing import silver_column
 
 
 def approx_zone_risk_quantiles(spark: SparkSession, root: str) -> DataFrame:
@@ -21,7 +21,7 @@ def approx_distinct_rangers_per_zone(spark: SparkSession, root: str) -> DataFram
 
 def stratified_patrol_sample(spark: SparkSession, root: str) -> DataFrame:
     """One percent of clean current patrols per zone, typed as silver."""
-    rows = current_patrols(spark, root).select(*[conform_col(FACT_PATROL, c) for c in FACT_PATROL.columns])
+    rows = current_patrols(spark, root).select(*[silver_column(FACT_PATROL, c) for c in FACT_PATROL.columns])
     return estimates.stratified_sample(rows, "zone_id", 0.01)
 
 

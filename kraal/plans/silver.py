@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from kraal.functions.typing import flag_rows
 from kraal.operators import scd
 from kraal.operators.current import latest_versions, null_key_rows
-from kraal.operators.scd import conform_col
+from kraal.functions.typing import silver_column
 from kraal.operators.silver import as_of, labelled_current, load_dimension
 from kraal.plans.common import INCIDENT_COLUMNS_SQL, INCIDENT_LATEST_ORDER_SQL, raw
 from kraal.specs import DIM_DATE, DIM_RANGER, DIM_ZONE, FACT_INCIDENTS, FACT_PATROL, TableSpec
@@ -74,7 +74,7 @@ def history_as_of(spark: SparkSession, root: str, instant: dt.datetime = SNAPSHO
 
 def full_load_current(batches: DataFrame, spec: TableSpec) -> DataFrame:
     """One full load of the latest versions: latest row per key plus distinct NULL-key rows, flagged."""
-    typed = batches.select(*[conform_col(spec, c) for c in spec.columns], "landed_at", "batch_id")
+    typed = batches.select(*[silver_column(spec, c) for c in spec.columns], "landed_at", "batch_id")
     rows = latest_versions(typed, spec).unionByName(null_key_rows(typed, spec))
     return flag_rows(rows, spec)
 
