@@ -22,17 +22,24 @@ FOCUS_ANIMALS = ("Rhino", "Elephant")
 SENIOR_YEARS = 7
 
 
-def high_risk_conservation_zones(zones: DataFrame, patrols: DataFrame) -> DataFrame:
-    """One row per zone name with a habitat and the highest patrol risk score, highest first.
+def high_risk_conservation_zones(zones: DataFrame, patrols: DataFrame, pick: str = "max") -> DataFrame:
+    """One row per zone name with a habitat and a patrol risk score, highest first.
 
-    Zones sharing a name collapse into one row. Of the habitats joined under a
-    name the smallest is reported, one of the values an arbitrary pick could give.
+    Zones sharing a name collapse into one row. With ``pick="max"`` the score is
+    the highest risk and the habitat the smallest of those joined under the name
+    (both values an arbitrary pick could return, but stable); ``pick="any"``
+    takes an arbitrary joined value for both, as a plain ``any_value`` would.
     """
     z = broadcast_if_small(zones.select("zone_id", "zone_name", "habitat_type"))
     joined = patrols.select("zone_id", "risk_score").join(z, "zone_id")
+    if pick == "any":
+        habitat, risk = F.any_value("habitat_type", True), F.any_value("risk_score", True)
+    elif pick == "max":
+        habitat, risk = F.min("habitat_type"), F.max("risk_score")
+    else:
+        raise ValueError(f"pick must be 'max' or 'any', not {pick!r}")
     return (joined.groupBy("zone_name")
-            .agg(F.min("habitat_type").alias("type_of_habitat"),
-                 F.max("risk_score").cast("double").alias("percentage_risk"))
+            .agg(habitat.alias("type_of_habitat"), risk.cast("double").alias("percentage_risk"))
             .select(F.col("zone_name").alias("conservation_zone"), "type_of_habitat", "percentage_risk")
             .orderBy(F.desc_nulls_last("percentage_risk"), "conservation_zone"))
 

@@ -68,3 +68,14 @@ def test_null_date_id_flips_the_flag_and_counts_as_a_change(spark):
     h2 = scd.merge_batch(h1, second, dt.datetime(2024, 1, 2), FACT_INCIDENTS)
     got = [(r["is_current"], r["ModifiedDate"]) for r in h2.collect()]
     assert got == [(False, dt.datetime(2024, 1, 2))]
+
+
+def test_zone_mart_any_pick_returns_joined_values(spark):
+    zones = spark.createDataFrame([(1, "Ridge", "Forest"), (2, "Ridge", "Wetland"), (3, "Pan", "Savannah")],
+                                  "zone_id long, zone_name string, habitat_type string")
+    patrols = spark.createDataFrame([(1, 10.5), (2, 30.25), (3, 7.0), (9, 99.0)], "zone_id long, risk_score double")
+    got = {r[0]: (r[1], r[2]) for r in marts.high_risk_conservation_zones(zones, patrols, pick="any").collect()}
+    assert set(got) == {"Ridge", "Pan"}
+    assert got["Ridge"][0] in {"Forest", "Wetland"} and got["Ridge"][1] in {10.5, 30.25}
+    best = [tuple(r) for r in marts.high_risk_conservation_zones(zones, patrols).collect()]
+    assert best == [("Ridge", "Forest", 30.25), ("Pan", "Savannah", 7.0)]
