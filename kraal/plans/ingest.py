@@ -202,11 +202,17 @@ def bronze_landing_read(spark: SparkSession, root: str) -> DataFrame:
 
 
 def schema_validation(spark: SparkSession, root: str) -> DataFrame:
-    """Every reason each landed incident line breaks the source schema; invalid lines are quarantined."""
+    """Every reason each landed incident line breaks the source schema; invalid lines are quarantined.
+
+    The validation is computed once and written; the quarantine (invalid lines
+    with their text and reasons) and the returned report both read that copy.
+    """
     lines = _lines_of(spark, root, FACT_INCIDENTS)
-    validated = landing.validate_lines(lines, FACT_INCIDENTS)
-    quarantine_invalid_lines(lines, validated, run_folder(spark, "quarantine") + "/fact_incidents")
-    return validated
+    folder = run_folder(spark, "validation")
+    landing.validate_lines(lines, FACT_INCIDENTS).write.parquet(f"{folder}/report")
+    report = spark.read.parquet(f"{folder}/report")
+    quarantine_invalid_lines(lines, report, f"{folder}/quarantine")
+    return report
 
 
 def quarantine_invalid_lines(lines: DataFrame, validated: DataFrame, path: str) -> None:
