@@ -81,6 +81,10 @@ def test_failed_table_does_not_stop_others(spark, small):
     assert archived.where(F.col("batch_id") == 7).count() == raw(spark, small, "park_zones").count()
 
 
+def _as_text(row):
+    return tuple(str(x) for x in row)
+
+
 def _incident_rows(root):
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
@@ -98,8 +102,7 @@ def test_land_jsonl_round_trip(spark, request, scale):
         assert list(obj) == list(FACT_INCIDENTS.columns)
         got.append((*[obj[c] for c in FACT_INCIDENTS.columns], r["batch_id"], r["file_name"]))
     want = [(*row[:9], f"fact_incidents_{row[9]}.json") for row in _incident_rows(root)]
-    key = lambda t: tuple(str(x) for x in t)
-    assert sorted(got, key=key) == sorted(want, key=key)
+    assert sorted(got, key=_as_text) == sorted(want, key=_as_text)
 
 
 def test_land_all_batches_writes_folder_per_batch(spark, small):
@@ -168,12 +171,15 @@ def _brute_bronze(root):
     return out
 
 
+def _rounded(rows):
+    return sorted(tuple(round(x, 6) if isinstance(x, float) else x for x in r) for r in rows)
+
+
 @pytest.mark.parametrize("scale", ["small", "medium"])
 def test_bronze_landing_read_matches_brute_force(spark, request, scale):
     root = request.getfixturevalue(scale)
     got = [tuple(r) for r in ingest.bronze_landing_read(spark, root).collect()]
-    norm = lambda rows: sorted(tuple(round(x, 6) if isinstance(x, float) else x for x in r) for r in rows)
-    assert norm(got) == norm(_brute_bronze(root))
+    assert _rounded(got) == _rounded(_brute_bronze(root))
 
 
 def _brute_validation(root):
