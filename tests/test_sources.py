@@ -76,3 +76,10 @@ def test_typed_table_stage_publish_and_runs(spark):
         pass
     assert [tuple(r) for r in runs.read().collect()] == [(1, "a")]
     assert runs.last_batch() == 1
+
+
+def test_archive_does_nothing_when_landing_is_empty(spark):
+    from kraal.sources.landing import archive_batches
+    target = _scratch(spark, "empty-archive")
+    assert archive_batches(spark, [], target) == 0
+    assert not os.path.exists(target)
