@@ -93,26 +93,26 @@ def score_texts(docs: DataFrame, learn: Column, order: int = 2) -> DataFrame:
         keys, starts = ngram_keys(group["text"].tolist(), order)
         learned = np.repeat(group["learned"].to_numpy(), np.diff(starts))
         return pd.DataFrame([
-            (int(group["shard"].iloc[0]), size, key_range, some.tobytes(), counts.astype(np.uint32).tobytes())
+            (int(group["shard"].iloc[0]), size, key_range, some.tobytes(), *_packed(counts))
             for size, of_size in enumerate(keys)
             for key_range, some, counts in _by_range(*_distinct(of_size, learned), shards)
-        ], columns=["shard", "size", "key_range", "keys", "counts"])
+        ], columns=["shard", "size", "key_range", "keys", "width", "counts"])
 
     def summed(group: pd.DataFrame) -> pd.DataFrame:
         keys = [np.frombuffer(blob, np.uint64) for blob in group["keys"]]
-        counts = np.concatenate([np.frombuffer(blob, np.uint32) for blob in group["counts"]])
+        counts = np.concatenate(_unpacked(group))
         _, which = np.unique(np.concatenate(keys), return_inverse=True)
-        totals = np.bincount(which, weights=counts)[which].astype(np.int64)
+        totals = np.bincount(which, weights=counts)[which]
         parts = np.split(totals, np.cumsum([len(part) for part in keys])[:-1])
-        return group[["shard", "size", "key_range"]].assign(totals=[part.tobytes() for part in parts])
+        widths, blobs = zip(*map(_packed, parts))
+        return group[["shard", "size", "key_range"]].assign(width=widths, counts=blobs)
 
     def scored(group: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
         keys, starts = ngram_keys(group["text"].tolist(), order)
         counts = []
         for size, of_size in enumerate(keys):
-            blobs = answers[answers["size"] == size].sort_values("key_range")["totals"]
-            totals = np.concatenate([np.frombuffer(blob, np.int64) for blob in blobs])
-            counts.append(totals[np.unique(of_size, return_inverse=True)[1]])
+            totals = np.concatenate(_unpacked(answers[answers["size"] == size].sort_values("key_range")))
+            counts.append(totals.astype(np.int64)[np.unique(of_size, return_inverse=True)[1]])
         arcs, failures = log_arcs(counts, total, vocabulary)
         rows = []
         for first, end in zip(starts[:-1] + 1, starts[1:]):
@@ -123,15 +123,25 @@ def score_texts(docs: DataFrame, learn: Column, order: int = 2) -> DataFrame:
         return pd.concat([group[["doc_id", "learned"]].reset_index(drop=True), out], axis=1).assign(train_tokens=total)
 
     requests = dealt.groupBy("shard").applyInPandas(
-        counted, "shard long, size int, key_range long, keys binary, counts binary")
+        counted, "shard long, size int, key_range long, keys binary, width int, counts binary")
     answers = requests.groupBy("key_range").applyInPandas(
-        summed, "shard long, size int, key_range long, totals binary")
+        summed, "shard long, size int, key_range long, width int, counts binary")
     id_type = docs.schema["doc_id"].dataType.simpleString()
     return (dealt.groupBy("shard").cogroup(answers.groupBy("shard")).applyInPandas(
         scored, f"doc_id {id_type}, learned boolean, n_tokens long, n_known long, base_score double, "
                 "score double, train_tokens long"))
 
 
+def _packed(counts: np.ndarray) -> tuple[int, bytes]:
+    """Counts in as few bytes each as their largest needs, and that number of bytes."""
+    kind = np.min_scalar_type(int(counts.max(initial=0)))
+    return kind.itemsize, counts.astype(kind).tobytes()
+
+
+def _unpacked(rows: pd.DataFrame) -> list[np.ndarray]:
+    return [np.frombuffer(blob, f"u{width}") for width, blob in zip(rows["width"], rows["counts"])]
+
+
 def _distinct(keys: np.ndarray, learned: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Sorted distinct keys, and how often each occurs in learning rows."""
     distinct, which = np.unique(keys, return_inverse=True)
