@@ -73,7 +73,8 @@ class Passages:
         fits = np.flatnonzero(np.convolve(same, np.ones(window, int), "valid") >= least)
         if not len(fits):
             return None
-        return item_id, start + int(fits[0]), int(fits[-1] - fits[0]) + window, int(same[fits[0]:fits[-1] + window].sum())
+        equal = fits[0] + np.flatnonzero(same[fits[0]:fits[-1] + window])
+        return item_id, start + int(equal[0]), int(equal[-1] - equal[0]) + 1, len(equal)
 
 
 def blocks(benchmark: DataFrame) -> Iterator[Passages]:
