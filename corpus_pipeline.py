@@ -55,9 +55,9 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 def encode_texts(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Token ids of each text, and the text as it decodes from them."""
-    encoded = docs.withColumn("ids", tokenization.encode(F.col("text"), token_ranks()))
-    decoded = encoded.withColumn("text", tokenization.decode(F.col("ids"), token_ranks()).cast("string"))
-    return decoded.withColumn("n_tokens", F.size("ids"))
+    coded = docs.withColumn("coded", tokenization.round_trip(F.col("text"), token_ranks()))
+    return coded.withColumns({"text": F.col("coded.raw").cast("string"), "ids": F.col("coded.ids"),
+                              "n_tokens": F.size("coded.ids")}).drop("coded")
 
 
 STAGES = [

@@ -70,6 +70,21 @@ def encode(text: Column, rank_path: str) -> Column:
     return F.pandas_udf(ids, "array<int>").asNondeterministic()(F.coalesce(text, F.lit("")))
 
 
+def round_trip(text: Column, rank_path: str) -> Column:
+    """Struct of a text's ``ids``, as ``encode`` gives them, and the ``raw`` bytes they decode to.
+
+    One Python process does both, which takes half the memory of ``decode`` after ``encode``.
+    """
+    rank_file = Path(rank_path).read_bytes()
+
+    def both(texts: pd.Series) -> pd.DataFrame:
+        encoder = encoding(rank_file)
+        ids = [token_ids(encoder, text) for text in texts]
+        return pd.DataFrame({"ids": ids, "raw": [encoder.decode_bytes(row.tolist()) for row in ids]})
+
+    return F.pandas_udf(both, "ids array<int>, raw binary").asNondeterministic()(F.coalesce(text, F.lit("")))
+
+
 def decode(ids: Column, rank_path: str) -> Column:
     """The bytes that token ids stand for; null ids give null.
 
