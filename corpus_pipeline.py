@@ -55,9 +55,8 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 def encode_texts(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Token ids of each text, and the text as it decodes from them."""
-    coded = docs.withColumn("coded", tokenization.round_trip(F.col("text"), token_ranks()))
-    return coded.withColumns({"text": F.col("coded.raw").cast("string"), "ids": F.col("coded.ids"),
-                              "n_tokens": F.size("coded.ids")}).drop("coded")
+    coded = tokenization.with_tokens(docs, token_ranks())
+    return coded.withColumns({"text": F.col("decoded").cast("string"), "n_tokens": F.size("ids")}).drop("decoded")
 
 
 STAGES = [

@@ -95,10 +95,9 @@ def leaked_passages(spark: SparkSession, root: str) -> DataFrame:
 def document_tokens(spark: SparkSession, root: str) -> DataFrame:
     """Number and digest of each document's token ids, and the digest of the text decoded from them."""
     docs = read_table(spark, root, "documents")
-    coded = docs.select("doc_id", tokenization.round_trip(F.col("text"), token_ranks()).alias("coded"))
-    return coded.select("doc_id", F.size("coded.ids").cast("long").alias("n_tokens"),
-                        F.sha2(F.array_join("coded.ids", " "), 256).alias("ids_sha256"),
-                        F.sha2("coded.raw", 256).alias("decoded_sha256"))
+    coded = tokenization.with_tokens(docs.select("doc_id", "text"), token_ranks())
+    return coded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                        F.sha2(F.array_join("ids", " "), 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 def near_duplicates(spark: SparkSession, root: str) -> DataFrame:

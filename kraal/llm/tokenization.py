@@ -10,12 +10,17 @@ from pathlib import Path
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import tiktoken
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 #: How a text is split before merging, as published with the vocabulary.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: Columns of a tokenized table, and how many rows of it are sent on at once.
+TOKENS = StructType().add("ids", "array<int>").add("decoded", "binary")
+OUTPUT_ROWS = 256
 #: Characters after which a long text is cut at the next safe place.
 PIECE_CHARS = 100_000
 #: A single space between two other characters always starts a new match of the split pattern.
@@ -70,30 +75,39 @@ def encode(text: Column, rank_path: str) -> Column:
     return F.pandas_udf(ids, "array<int>").asNondeterministic()(F.coalesce(text, F.lit("")))
 
 
-def round_trip(text: Column, rank_path: str) -> Column:
-    """Struct of a text's ``ids``, as ``encode`` gives them, and the ``raw`` bytes they decode to.
+def decode(ids: Column, rank_path: str) -> Column:
+    """The bytes that token ids stand for; null ids give null.
 
-    One Python process does both, which takes half the memory of ``decode`` after ``encode``.
+    The result is binary, since ids that don't come from a whole text may end inside a character.
     """
     rank_file = Path(rank_path).read_bytes()
 
-    def both(texts: pd.Series) -> pd.DataFrame:
+    def raw(rows: pd.Series) -> pd.Series:
         encoder = encoding(rank_file)
-        ids = [token_ids(encoder, text) for text in texts]
-        return pd.DataFrame({"ids": ids, "raw": [encoder.decode_bytes(row.tolist()) for row in ids]})
+        return rows.map(lambda row: None if row is None else encoder.decode_bytes(row.tolist()))
 
-    return F.pandas_udf(both, "ids array<int>, raw binary").asNondeterministic()(F.coalesce(text, F.lit("")))
+    return F.pandas_udf(raw, "binary").asNondeterministic()(ids)
 
 
-def decode(ids: Column, rank_path: str) -> Column:
-    """The bytes that token ids stand for; null ids give null.
+def with_tokens(docs: DataFrame, rank_path: str) -> DataFrame:
+    """Add the token ``ids`` of each row's ``text`` and the bytes they decode to, as ``decoded``.
 
-    The result is binary, since ids that don't come from a whole text may end inside a character.
+    Same values as ``encode`` and ``decode`` give; columns of those names are replaced. Rows leave Python
+    a few at a time, so that memory depends on the texts at hand and not on the size of a batch.
     """
     rank_file = Path(rank_path).read_bytes()
+    docs = docs.drop("ids", "decoded")
+    place = docs.columns.index("text")
 
-    def raw(rows: pd.Series) -> pd.Series:
+    def coded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = encoding(rank_file)
-        return rows.map(lambda row: None if row is None else encoder.decode_bytes(row.tolist()))
-
-    return F.pandas_udf(raw, "binary").asNondeterministic()(ids)
+        for batch in batches:
+            for start in range(0, batch.num_rows, OUTPUT_ROWS):
+                part = batch.slice(start, OUTPUT_ROWS)
+                ids = [token_ids(encoder, text or "") for text in part.column(place).to_pylist()]
+                ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
+                decoded = pa.array([encoder.decode_bytes(row.tolist()) for row in ids], pa.binary())
+                lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(ids)))
+                yield pa.RecordBatch.from_arrays([*part.columns, lists, decoded], [*part.schema.names, "ids", "decoded"])
+
+    return docs.mapInArrow(coded, StructType([*docs.schema, *TOKENS]))

@@ -3,7 +3,7 @@ import os
 import tiktoken
 from pyspark.sql import functions as F
 
-from kraal.llm.tokenization import SPLIT_PATTERN, decode, encode, encoding, pieces, round_trip, token_ids
+from kraal.llm.tokenization import SPLIT_PATTERN, decode, encode, encoding, pieces, token_ids, with_tokens
 
 RANKS = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 TEXTS = ["", "Hello  world, it's 12:30!\n\n  x", "<|endoftext|> é 東京 😀\u2003\u2003a \x1c b", " " * 50 + "a", "a " * 40_000, "\t\n " * 3000 + "end", "x" * 30_000]
@@ -16,10 +16,10 @@ def encoder() -> tiktoken.Encoding:
 
 def test_ids_equal_the_library_and_decode_to_the_text(spark):
     docs = spark.createDataFrame([(n, text) for n, text in enumerate([*TEXTS, None])], "n int, text string")
-    rows = docs.withColumn("ids", encode(F.col("text"), RANKS)).withColumn("raw", decode(F.col("ids"), RANKS)).withColumn(
-        "both", round_trip(F.col("text"), RANKS)).collect()
+    rows = docs.withColumn("ids", encode(F.col("text"), RANKS)).withColumn("raw", decode(F.col("ids"), RANKS)).collect()
+    table = {row.n: (row.ids, row.decoded) for row in with_tokens(docs.withColumn("ids", F.lit("clash")), RANKS).collect()}
+    assert table == {row.n: (row.ids, row.raw) for row in rows}
     for row in rows:
-        assert (row.both.ids, row.both.raw) == (row.ids, row.raw)
         assert row.ids == encoder().encode_ordinary(row.text or "")
         assert bytes(row.raw) == (row.text or "").encode()
 
