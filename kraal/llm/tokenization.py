@@ -14,12 +14,12 @@ import pyarrow as pa
 import tiktoken
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, BinaryType, IntegerType, StructType
 
 #: How a text is split before merging, as published with the vocabulary.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Columns of a tokenized table, and how many rows of it are sent on at once.
-TOKENS = StructType().add("ids", "array<int>").add("decoded", "binary")
+TOKENS = StructType().add("ids", ArrayType(IntegerType())).add("decoded", BinaryType())
 OUTPUT_ROWS = 256
 #: Characters after which a long text is cut at the next safe place.
 PIECE_CHARS = 100_000
