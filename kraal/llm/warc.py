@@ -18,11 +18,16 @@ from pyspark.sql import functions as F
 REVISIT_BYTES = 1000
 #: Records per archive file, which a reader loads whole.
 ARCHIVE_RECORDS = 10_000
+#: Compressed bytes that a reader takes at once, so that it never copies the rest of an archive.
+CHUNK_BYTES = 16_384
+#: Fast compression; pages shrink nearly as much as with the default level.
+LEVEL = 3
 #: An empty compressed member. It separates records where the writer needs a separator.
 EMPTY_MEMBER = gzip.compress(b"", mtime=0)
 MEMBER = b"\x1f\x8b\x08"
 SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _NEXT = re.compile(rb"\x1f\x8b\x08|WARC/1\.[01]\r\n")
+_VERSION = re.compile(rb"WARC/1\.[01]\r\n")
 _END = b"\r\n\r\n"
 
 RECORDS = ("archive string, start long, end long, record_type string, record_id string, refers_to string, uri string, "
@@ -71,7 +76,7 @@ def record_bytes(record_id: str, uri: str | None, payload: bytes, digest: str, r
 
 def _record(data: bytes, start: int) -> tuple[Record, int]:
     """The uncompressed record at ``start`` and where it ends; raises Damaged if a check fails."""
-    if not re.compile(rb"WARC/1\.[01]\r\n").match(data, start):
+    if not _VERSION.match(data, start):
         raise Damaged("no version line")
     head = data.find(_END, start)
     fields = _headers(data[start:head].split(b"\r\n")[1:]) if head >= 0 else {}
@@ -98,17 +103,20 @@ def _record(data: bytes, start: int) -> tuple[Record, int]:
 
 def _member(data: bytes, start: int) -> tuple[list[Record], int]:
     """The records of the compressed member at ``start`` and where it ends; raises Damaged if a check fails."""
-    reader, records, place = zlib.decompressobj(31), [], 0
+    reader, records, place, end, content = zlib.decompressobj(31), [], 0, start, bytearray()
     try:
-        content = reader.decompress(data[start:])
+        while not reader.eof and end < len(data):
+            content += reader.decompress(data[end:end + CHUNK_BYTES])
+            end = min(len(data), end + CHUNK_BYTES) - len(reader.unused_data)
     except zlib.error:
         raise Damaged("broken compression") from None
     if not reader.eof:
         raise Damaged("cut off")
+    content = bytes(content)
     while place < len(content):
         record, place = _record(content, place)
         records.append(record)
-    return records, len(data) - len(reader.unused_data)
+    return records, end
 
 
 def salvage(data: bytes) -> Iterator[tuple[int, int, Record]]:
@@ -162,7 +170,7 @@ def write_archives(pages: DataFrame, folder: str, date: str = "1970-01-01T00:00:
             named = [None if pd.isna(kept) else page_urn(int(kept)) for kept in batch["kept"]]
             ids = ["urn:page:" if pd.isna(page) else page_urn(int(page)) for page in batch["page_id"]]
             yield pd.DataFrame({"member": [
-                gzip.compress(record_bytes(own_id, url, bytes(payload), digest, kept, date), 6, mtime=0)
+                gzip.compress(record_bytes(own_id, url, bytes(payload), digest, kept, date), LEVEL, mtime=0)
                 for own_id, url, payload, digest, kept in zip(ids, batch["url"], batch["payload"], batch["digest"], named)]})
 
     # Written as text in a one-byte encoding, where a line is a member and the separator an empty one.
