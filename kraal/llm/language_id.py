@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import zlib
 from dataclasses import dataclass
 
 import numpy as np
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 DIMENSIONS = 4096
 #: Labelled rows drawn to learn from, over all languages.
 SAMPLE_ROWS = 4000
+SAMPLE_SEED = 17
 CENTROIDS = 4
 #: A text is rejected when its cosine with every centroid is below this.
 LEAST_COSINE = 0.05
@@ -66,24 +68,28 @@ def clustered(vectors: np.ndarray, clusters: int, rounds: int = 10) -> np.ndarra
     return centroids
 
 
+def _pack(text: str) -> bytes:
+    """A text's counts, compressed: most are zero."""
+    return zlib.compress(ngram_counts(text).astype(np.uint32).tobytes(), 1)
+
+
 def learn_languages(labelled: DataFrame) -> LanguageModel | None:
     """Learn from the ``text`` and ``lang`` of labelled rows; None when there are none.
 
-    Rows with a null text or language are left out. At most about ``SAMPLE_ROWS`` rows are drawn, by
-    a hash of the text, evenly over the languages, so that rare ones are as well covered.
+    Rows with a null text or language are left out. About ``SAMPLE_ROWS`` rows at most are drawn, by
+    chance, evenly over the languages, so that rare ones are as well covered.
     """
     labelled = labelled.select("text", "lang").where("text is not null and lang is not null")
     sizes = {row["lang"]: row["count"] for row in labelled.groupBy("lang").count().collect()}
     if not sizes:
         return None
     shares = {lang: min(1.0, SAMPLE_ROWS / len(sizes) / count) for lang, count in sizes.items()}
-    share = F.create_map(*(F.lit(part) for pair in shares.items() for part in pair))[F.col("lang")]
-    drawn = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share * 1_000_000).limit(2 * SAMPLE_ROWS)
-    vector = F.pandas_udf(lambda texts: texts.map(lambda t: ngram_counts(t).astype(np.float32).tobytes()), "binary")
-    rows = sorted((row["lang"], bytes(row["counts"])) for row in drawn.select("lang", vector("text").alias("counts")).collect())
+    packed = F.pandas_udf(lambda texts: texts.map(_pack), "binary")
+    drawn = labelled.sampleBy("lang", shares, SAMPLE_SEED).select("lang", packed("text").alias("counts"))
+    rows = sorted((row["lang"], bytes(row["counts"])) for row in drawn.collect())
     if not rows:
         return None
-    counts = np.array([np.frombuffer(blob, np.float32) for _, blob in rows], np.float64)
+    counts = np.array([np.frombuffer(zlib.decompress(blob), np.uint32) for _, blob in rows], np.float64)
     weights = np.log((1 + len(rows)) / (1 + (counts > 0).sum(0))) + 0.1
     vectors, langs = unit(np.log1p(counts) * weights), np.array([lang for lang, _ in rows], object)
     parts = {lang: clustered(vectors[langs == lang], CENTROIDS) for lang in sorted(set(langs))}
