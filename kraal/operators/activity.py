@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kraal.operators.joins import broadcast_if_small
 from kraal.operators.marts import SENIOR_YEARS
 
 
@@ -143,7 +142,7 @@ def nearest_rank_percentiles(patrols: DataFrame, value: str = "risk_score",
 
 def habitat_year_rollup(zones: DataFrame, incidents: DataFrame) -> DataFrame:
     """Incidents by habitat and year with subtotals per habitat, per year and overall (a cube)."""
-    z = broadcast_if_small(zones.distinct().select("zone_id", "habitat_type"))
+    z = zones.distinct().select("zone_id", "habitat_type")
     joined = (incidents.where(F.col("date").isNotNull()).select("zone_id", F.year("date").alias("year"))
               .join(z, "zone_id"))
     gid = F.col("_g")
@@ -268,7 +267,7 @@ def top_rangers_per_zone(patrols: DataFrame, k: int = 5) -> DataFrame:
 
 
 def top_zones_per_habitat(zones: DataFrame, incidents: DataFrame, k: int = 3) -> DataFrame:
-    z = broadcast_if_small(zones.distinct().select("zone_id", "habitat_type"))
+    z = zones.distinct().select("zone_id", "habitat_type")
     counts = (incidents.select("zone_id").join(z, "zone_id")
               .groupBy("habitat_type", "zone_id").agg(F.count(F.lit(1)).alias("incidents")))
     return top_per_group(counts, "habitat_type", "zone_id", "incidents", k)
@@ -309,8 +308,8 @@ def primary_zone(patrols: DataFrame) -> DataFrame:
 
 def risk_by_habitat_season(zones: DataFrame, dates: DataFrame, patrols: DataFrame) -> DataFrame:
     """Patrols and mean risk per habitat and season."""
-    z = broadcast_if_small(zones.distinct().select("zone_id", "habitat_type"))
-    d = broadcast_if_small(dates.distinct().select("date_id", "season"))
+    z = zones.distinct().select("zone_id", "habitat_type")
+    d = dates.distinct().select("date_id", "season")
     return (patrols.select("zone_id", "date_id", "risk_score").join(z, "zone_id").join(d, "date_id")
             .groupBy("habitat_type", "season")
             .agg(F.count(F.lit(1)).alias("patrols"), F.avg(F.col("risk_score").cast("double")).alias("mean_risk")))

@@ -53,16 +53,13 @@ def quarantine_counts(batches: DataFrame, spec: TableSpec) -> DataFrame:
 
 def duplicate_counts(batches: DataFrame, spec: TableSpec) -> DataFrame:
     """Per batch: rows, distinct rows, repeated copies and keys with conflicting versions."""
-    rows = batches.groupBy("batch_id").agg(F.count(F.lit(1)).alias("rows"))
-    distinct = batches.distinct()
-    distinct_rows = distinct.groupBy("batch_id").agg(F.count(F.lit(1)).alias("distinct_rows"))
-    conflicts = (distinct.where(F.col(spec.key).isNotNull())
-                 .groupBy("batch_id", spec.key).agg(F.count(F.lit(1)).alias("_versions"))
-                 .groupBy("batch_id").agg(_count_if(F.col("_versions") > 1).alias("conflicting_keys")))
-    return (rows.join(distinct_rows, "batch_id").join(conflicts, "batch_id", "left")
+    copies = batches.groupBy(*batches.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    versions = copies.groupBy("batch_id", spec.key).agg(F.sum("_copies").alias("_rows"), F.count(F.lit(1)).alias("_versions"))
+    return (versions.groupBy("batch_id")
+            .agg(F.sum("_rows").alias("rows"), F.sum("_versions").alias("distinct_rows"),
+                 _count_if(F.col(spec.key).isNotNull() & (F.col("_versions") > 1)).alias("conflicting_keys"))
             .select(F.lit(spec.name).alias("fact"), "batch_id", "rows", "distinct_rows",
-                    (F.col("rows") - F.col("distinct_rows")).alias("repeated_copies"),
-                    F.coalesce("conflicting_keys", F.lit(0)).cast("bigint").alias("conflicting_keys")))
+                    (F.col("rows") - F.col("distinct_rows")).alias("repeated_copies"), "conflicting_keys"))
 
 
 LATENESS_BANDS = (("0-1", 1), ("2-7", 7), ("8-30", 30), ("31-365", 365))
@@ -90,7 +87,8 @@ def lateness_profile(batches: DataFrame, spec: TableSpec) -> DataFrame:
 def watermark_gaps(batches: DataFrame, spec: TableSpec) -> DataFrame:
     """Per batch, rows a strictly-after business-date watermark would miss, and how many are changes."""
     cols = list(spec.columns)
-    ordered = with_ordinal(batches)
+    # Repeats collapse to one counted row first, so a key landed very often stays small in the windows.
+    ordered = with_ordinal(batches).groupBy("batch_id", "ord", *cols).agg(F.count(F.lit(1)).alias("_copies"))
     per_batch_max = ordered.groupBy("ord").agg(F.max("date").alias("_max"))
     prior = (per_batch_max
              .withColumn("prior_max", F.max("_max").over(Window.orderBy("ord").rowsBetween(
@@ -101,15 +99,16 @@ def watermark_gaps(batches: DataFrame, spec: TableSpec) -> DataFrame:
     rows = keyed_only(ordered.join(F.broadcast(prior), "ord")
                       .withColumn("_missed", F.col("date").isNotNull() & (F.col("date") <= F.col("prior_max"))),
                       spec.key,
-                      lambda d: d.withColumn("_before", F.count(F.lit(1)).over(earlier))
-                      .withColumn("_same_before", F.count(F.lit(1)).over(same_earlier)))
+                      lambda d: d.withColumn("_before", F.coalesce(F.sum("_copies").over(earlier), F.lit(0)))
+                      .withColumn("_same_before", F.coalesce(F.sum("_copies").over(same_earlier), F.lit(0))))
     changed = (F.col("_missed") & F.col(spec.key).isNotNull()
                & (F.col("_before") > F.col("_same_before")))
+    total = lambda cond: F.coalesce(F.sum(F.when(cond, F.col("_copies"))), F.lit(0)).cast("bigint")
     return (rows.groupBy("batch_id")
-            .agg(F.count(F.lit(1)).alias("rows"),
-                 _count_if(F.col("date").isNull()).alias("null_dates"),
-                 _count_if(F.col("_missed")).alias("missed"),
-                 _count_if(changed).alias("missed_changes")))
+            .agg(F.sum("_copies").alias("rows"),
+                 total(F.col("date").isNull()).alias("null_dates"),
+                 total(F.col("_missed")).alias("missed"),
+                 total(changed).alias("missed_changes")))
 
 
 def change_classes(batches: DataFrame, spec: TableSpec) -> DataFrame:

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kraal.operators.joins import broadcast_if_small
 
 # Spark's percentile sketch keeps a rank error of about 1/accuracy of the group size.
 QUANTILE_ACCURACY = 10_000
@@ -79,7 +78,7 @@ def risk_training_rows(patrols: DataFrame, zones: DataFrame, features=MODEL_FEAT
               .withColumn("_versions", F.count(F.lit(1)).over(Window.partitionBy("zone_id")))
               .where(F.col("_versions") == 1)
               .select("zone_id", "historical_poaching_count", "distance_from_gate"))
-    rows = patrols.join(broadcast_if_small(single), "zone_id")
+    rows = patrols.join(single, "zone_id")
     cols = ["risk_score", *features]
     keep = F.lit(True)
     for c in cols:

@@ -3,7 +3,7 @@
 Every function takes DataFrames and returns a lazy DataFrame. Facts are
 aggregated before anything is joined or windowed, so the expensive work is a
 partial (map-side) aggregation and windows only ever see small aggregated
-inputs. Dimensions are broadcast only after their size is checked.
+inputs. The planner picks each join from the size of its sides.
 """
 
 from __future__ import annotations
@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from kraal.operators.joins import broadcast_if_small
 
 # Incident types and outcomes the gold marts report on (exact, case-sensitive text).
 FOCUS_TYPES = ("Trespassing", "Poaching Attempt")
@@ -30,7 +29,7 @@ def high_risk_conservation_zones(zones: DataFrame, patrols: DataFrame, pick: str
     (both values an arbitrary pick could return, but stable); ``pick="any"``
     takes an arbitrary joined value for both, as a plain ``any_value`` would.
     """
-    z = broadcast_if_small(zones.select("zone_id", "zone_name", "habitat_type"))
+    z = zones.select("zone_id", "zone_name", "habitat_type")
     joined = patrols.select("zone_id", "risk_score").join(z, "zone_id")
     if pick == "any":
         habitat, risk = F.any_value("habitat_type", True), F.any_value("risk_score", True)
@@ -61,7 +60,7 @@ def common_month_incidents(dates: DataFrame, incidents: DataFrame, types=FOCUS_T
 
     Not aggregated: a day listed twice in the calendar yields two rows.
     """
-    days = broadcast_if_small(dates.select("date_id", F.col("month").cast("bigint").alias("month"), "is_weekend"))
+    days = dates.select("date_id", F.col("month").cast("bigint").alias("month"), "is_weekend")
     return (incidents.where(F.col("incident_type").isin(*types))
             .select("incident_type", "date_id")
             .join(days, "date_id")
@@ -84,7 +83,7 @@ def percentage_incidents(incidents: DataFrame, types=FOCUS_TYPES, outcomes=FOCUS
 
 def zone_risk_ranking(zones: DataFrame, patrols: DataFrame) -> DataFrame:
     """Per known zone: patrols, hours, sightings, mean and highest risk, dense-ranked by mean risk."""
-    known = broadcast_if_small(zones.where(F.col("zone_id").isNotNull()).select("zone_id").distinct())
+    known = zones.where(F.col("zone_id").isNotNull()).select("zone_id").distinct()
     per_zone = (patrols.join(known, "zone_id", "left_semi")
                 .groupBy("zone_id")
                 .agg(F.count(F.lit(1)).alias("patrols"),
@@ -120,7 +119,7 @@ def outcome_rate(incidents: DataFrame, types=FOCUS_TYPES, outcomes=FOCUS_OUTCOME
 
 def incident_month_matrix(dates: DataFrame, incidents: DataFrame, types=FOCUS_TYPES) -> DataFrame:
     """Incident counts per calendar (month, weekend flag), one column per chosen type, 0 where none."""
-    days = broadcast_if_small(dates.select("date_id", F.col("month").cast("bigint").alias("month"), "is_weekend")
+    days = (dates.select("date_id", F.col("month").cast("bigint").alias("month"), "is_weekend")
                               .distinct())
     cells = days.select("month", "is_weekend").distinct()
     counts = (incidents.where(F.col("incident_type").isin(*types))
@@ -142,9 +141,9 @@ def incident_type_by_animal(incidents: DataFrame, animals=FOCUS_ANIMALS, k: int
 
 def habitat_season_incidents(zones: DataFrame, dates: DataFrame, incidents: DataFrame) -> DataFrame:
     """Incidents per (habitat, season) and each season's share of the habitat's incidents."""
-    z = broadcast_if_small(zones.select("zone_id", "zone_name", "habitat_type", "distance_from_gate",
+    z = (zones.select("zone_id", "zone_name", "habitat_type", "distance_from_gate",
                                         "historical_poaching_count").distinct())
-    d = broadcast_if_small(dates.distinct())
+    d = dates.distinct()
     per_cell = (incidents.select("zone_id", "date_id")
                 .join(z.select("zone_id", "habitat_type"), "zone_id")
                 .join(d.select("date_id", "season"), "date_id")
@@ -183,7 +182,7 @@ def zone_risk_factors(zones: DataFrame, incidents: DataFrame) -> DataFrame:
 def senior_ranger_need(zones: DataFrame, rangers: DataFrame, patrols: DataFrame,
                        senior_years: int = SENIOR_YEARS) -> DataFrame:
     """Zones whose mean risk is above the overall mean, with the share of hours worked by senior rangers."""
-    known = broadcast_if_small(zones.where(F.col("zone_id").isNotNull()).select("zone_id").distinct())
+    known = zones.where(F.col("zone_id").isNotNull()).select("zone_id").distinct()
     seniors = (rangers.where(F.col("years_of_experience") >= senior_years)
                .select("ranger_id").distinct().withColumn("_senior", F.lit(True)))
     # Patrols are summed per (zone, ranger) before the ranger lookup, so skewed

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kraal.operators.joins import broadcast_if_small
 
 
 def _count_if(cond: Column) -> Column:
@@ -28,7 +27,7 @@ def key_conflicts(dim: DataFrame, key: str, name: str) -> DataFrame:
 
 def orphan_counts(fact: DataFrame, fact_name: str, column: str, dim: DataFrame, dim_column: str) -> DataFrame:
     """Fact rows whose non-NULL ``column`` matches no dimension row, distinct such values, and NULLs."""
-    keys = broadcast_if_small(dim.where(F.col(dim_column).isNotNull())
+    keys = (dim.where(F.col(dim_column).isNotNull())
                               .select(F.col(dim_column).cast("bigint").alias("_v")).distinct()
                               .withColumn("_found", F.lit(True)))
     # Count fact rows per value first: a hot value becomes one row before any join.
