@@ -17,6 +17,7 @@ from kraal.operators import loads
 from kraal.plans.common import raw
 from kraal.session import run_folder
 from kraal.sources import landing
+from kraal.sources.tables import read_existing
 from kraal.specs import ALL_TABLES, FACT_INCIDENTS, FACT_PATROL, TableSpec
 
 # Time of the scheduled run the extract jobs are evaluated for.
@@ -45,7 +46,7 @@ def _sources(spark: SparkSession, root: str) -> dict[str, DataFrame]:
 
 def ingest(spark: SparkSession, load_list: DataFrame, audit: DataFrame, sources: dict[str, DataFrame],
            landing_root: str, run_ts: dt.datetime, batch_id: int, audit_path: str | None = None,
-           raise_on_failure: bool = True) -> DataFrame:
+           raise_on_failure: bool = True, increments: bool = True, log: bool = True) -> DataFrame:
     """Land every active, valid load-list entry and return one audit row per entry.
 
     Full loads take every row; increments take rows strictly after the table's
@@ -54,6 +55,11 @@ def ingest(spark: SparkSession, load_list: DataFrame, audit: DataFrame, sources:
     previous landing is archived only after that write. One table's failure is
     recorded and does not stop the others; after all entries an
     ``IngestError`` is raised if any failed (unless ``raise_on_failure`` is off).
+
+    Increments follow the watermark column that the load list names. Without
+    ``increments`` those tables are taken in full too, which also lands late rows
+    and edits. Any table in ``sources`` can be landed. Without ``log`` the caller
+    appends the returned rows to the audit, once what follows the landing is done.
     """
     entries = loads.classify_entries(load_list).join(
         load_list.select("tablename", "loadtype"), "tablename").collect()
@@ -68,12 +74,14 @@ def ingest(spark: SparkSession, load_list: DataFrame, audit: DataFrame, sources:
             row.update(status="SKIPPED", message="inactive entry")
         elif e["decision"] == "rejected":
             row.update(status="REJECTED", message=f"unknown load type {e['loadtype']!r}")
-        elif name not in sources or name not in ALL_TABLES:
+        elif name not in sources:
             row.update(status="FAILED", message=f"no source for table {name}")
         else:
             try:
-                row.update(_land_one(spark, ALL_TABLES[name], sources[name], e["decision"],
-                                     safe.get(name) or loads.NEVER_LOADED, landing_root, run_ts, batch_id))
+                spec = ALL_TABLES.get(name) or source_spec(name, sources[name])
+                column = (e["watermark_column"] or spec.watermark) if e["decision"] == "increment" else None
+                since = (safe.get(name) or loads.NEVER_LOADED) if column and increments else None
+                row.update(_land_one(spark, spec, sources[name], column, since, landing_root, run_ts, batch_id))
                 if previous.get(name):
                     landing.archive_batches(spark, [previous[name]], f"{landing_root}/archive")
             except Exception as exc:  # one table's failure must not stop the others
@@ -81,7 +89,7 @@ def ingest(spark: SparkSession, load_list: DataFrame, audit: DataFrame, sources:
                            high_watermark=None)
         results.append(row)
     report = spark.createDataFrame([tuple(r[f.name] for f in AUDIT_SCHEMA.fields) for r in results], AUDIT_SCHEMA)
-    if audit_path:
+    if audit_path and log:
         report.coalesce(1).write.mode("append").parquet(audit_path)
     failed = [r["tablename"] for r in results if r["status"] == "FAILED"]
     if failed and raise_on_failure:
@@ -89,27 +97,31 @@ def ingest(spark: SparkSession, load_list: DataFrame, audit: DataFrame, sources:
     return report
 
 
-def _land_one(spark, spec: TableSpec, source: DataFrame, decision: str, watermark: dt.datetime,
+def source_spec(name: str, source: DataFrame) -> TableSpec:
+    """Spec for landing a table as its source has it; timestamps land as epoch milliseconds."""
+    return TableSpec(name=name, key=source.columns[0], columns=tuple(source.columns),
+                     millis_columns=tuple(column for column, kind in source.dtypes if kind == "timestamp"))
+
+
+def _land_one(spark, spec: TableSpec, source: DataFrame, watermark: str | None, since: dt.datetime | None,
               landing_root: str, run_ts: dt.datetime, batch_id: int) -> dict:
-    since = watermark if decision == "increment" else None
-    rows = loads.extract_since(source.select(*spec.columns), spec.watermark or "date", since)
+    """Land a table's rows after ``since`` on its ``watermark`` column; all rows if ``since`` is None."""
+    rows = loads.extract_since(source.select(*spec.columns), watermark, since)
     obs = Observation(f"landed_{spec.name}_{batch_id}")
     measured = rows.observe(obs, F.count(F.lit(1)).alias("n"),
-                            (F.max(spec.watermark) if spec.watermark else F.lit(None).cast("timestamp"))
-                            .alias("hw"))
+                            (F.max(watermark) if watermark else F.lit(None)).cast("timestamp").alias("hw"))
     folder = landing.land(measured, landing_root, spec, run_ts.date(), batch_id)
     got = obs.get
     return dict(status="SUCCESS", record_count=int(got["n"]),
-                high_watermark=got["hw"] if decision == "increment" else None,
+                high_watermark=got["hw"],
                 message=f"landed {got['n']} rows", landing_path=folder)
 
 
 def _previous_landings(spark: SparkSession, audit_path: str | None) -> dict[str, str]:
     if not audit_path:
         return {}
-    try:
-        log = spark.read.schema(AUDIT_SCHEMA).parquet(audit_path)
-    except Exception:
+    log = read_existing(spark, audit_path, AUDIT_SCHEMA)
+    if log is None:
         return {}
     last = (log.where((F.col("status") == "SUCCESS") & F.col("landing_path").isNotNull())
             .groupBy("tablename").agg(F.max(F.struct("load_timestamp", "batch_id", "landing_path")).alias("l"))
@@ -158,7 +170,7 @@ def full_extract(spark: SparkSession, root: str) -> DataFrame:
     base = run_folder(spark, "full_extract")
     audit = raw(spark, root, "load_audit")
     next_batch = (audit.agg(F.max("batch_id")).collect()[0][0] or 0) + 1
-    result = _land_one(spark, spec, raw(spark, root, spec.raw_table), "full", loads.NEVER_LOADED,
+    result = _land_one(spark, spec, raw(spark, root, spec.raw_table), None, None,
                        f"{base}/landing", RUN_TS, next_batch)
     entry = dict(batch_id=next_batch, tablename=spec.name, loadtype="full", load_timestamp=RUN_TS, **result)
     spark.createDataFrame([tuple(entry.get(f.name) for f in AUDIT_SCHEMA.fields)], AUDIT_SCHEMA) \
@@ -282,7 +294,7 @@ WITH f AS (SELECT file_path, string_split(file_path, '/') AS seg FROM landing_fi
              AND split_part(file_path, '/', 3) <> 'archive'),
 s AS (SELECT *, seg[4] AS name,
              split_part(reverse(split_part(reverse(seg[4]), '_', 1)), '.', 1) AS stamp FROM f),
-v AS (SELECT *, coalesce(name LIKE '%.json' AND regexp_matches(stamp, '^[0-9]{8}$')
+v AS (SELECT *, coalesce(name LIKE '%.json' AND contains(name, '_') AND regexp_matches(stamp, '^[0-9]{8}$')
                          AND strftime(try_strptime(stamp, '%d%m%Y'), '%d%m%Y') = stamp, false) AS valid FROM s)
 SELECT file_path, valid,
        CASE WHEN valid THEN substr(stamp, 5, 4) END AS year, CASE WHEN valid THEN substr(stamp, 3, 2) END AS month,

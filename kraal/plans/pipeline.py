@@ -9,8 +9,13 @@ Steps, in order, for one run time:
 4. rebuild the gold marts and dashboard tables from the clean current rows
    of silver and publish them, replacing the previous version.
 
-A table whose landing failed keeps its previous silver rows and watermark;
-the run raises at the end if any table failed, after everything else is done.
+Facts are taken in full on every run: their sources have no column that rises
+with each change, so an increment would miss late rows and edits to old rows.
+The audit first marks each table as started and records its success only after
+the silver write, so a run that stops in between is repeated by ``restart``.
+
+A table whose landing failed keeps its previous silver rows; the run raises at
+the end if any table failed, after everything else is done.
 """
 
 from __future__ import annotations
@@ -21,14 +26,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kraal.operators import activity, marts, scd
-from kraal.operators.loads import restart_points
+from kraal.operators.loads import classify_entries, restart_points
 from kraal.operators.silver import load_dimension, split_current
 from kraal.plans.common import raw
 from kraal.operators.current import latest_versions, null_key_rows
 from kraal.plans.ingest import AUDIT_SCHEMA, RUN_TS, IngestError, ingest
 from kraal.session import run_folder
 from kraal.sources import landing
-from kraal.sources.tables import HistoryTable, RunTable, publish
+from kraal.sources.tables import HistoryTable, RunTable, publish, read_existing
 from kraal.specs import ALL_TABLES, DIMENSIONS, FACTS, TableSpec
 
 
@@ -55,8 +60,11 @@ def refresh(spark: SparkSession, load_list: DataFrame, audit: DataFrame, sources
     own_audit = _own_audit(spark, warehouse)
     if own_audit is not None:
         audit = audit.unionByName(own_audit.select(*audit.columns))
+    entries = classify_entries(load_list).where(F.col("decision").isin("full", "increment"))
+    _log(spark, warehouse, [dict(batch_id=batch_id, tablename=e["tablename"], loadtype=e["load_mode"], status="STARTED",
+                                 load_timestamp=run_ts) for e in entries.collect()])
     report = ingest(spark, load_list, audit, sources, f"{warehouse}/landing", run_ts, batch_id,
-                    audit_path=f"{warehouse}/audit", raise_on_failure=False).collect()
+                    audit_path=f"{warehouse}/audit", raise_on_failure=False, increments=False, log=False).collect()
     failed = [r["tablename"] for r in report if r["status"] == "FAILED"]
     summary = []
     for r in report:
@@ -74,10 +82,10 @@ def refresh(spark: SparkSession, load_list: DataFrame, audit: DataFrame, sources
             path = table.write(delta, batch_id)
             clean, quarantined = split_current(table.read_current(), spec)
             for side, rows in (("clean", clean), ("quarantined", quarantined)):
-                side_path = f"{warehouse}/silver/{spec.name}_{side}"
-                publish(rows, side_path, refresh=True)
+                side_path = publish(rows, f"{warehouse}/silver/{spec.name}_{side}")
                 summary.append(("silver", f"{spec.name}_{side}", side_path))
         summary.append(("silver", spec.name, path))
+    _log(spark, warehouse, [r.asDict() for r in report])
 
     def current(name: str) -> DataFrame | None:
         spec = ALL_TABLES[name]
@@ -112,9 +120,7 @@ def refresh(spark: SparkSession, load_list: DataFrame, audit: DataFrame, sources
         if rangers is not None:
             outputs.update(senior_ranger_need=marts.senior_ranger_need(zones, rangers, pat))
     for name, df in outputs.items():
-        path = f"{warehouse}/gold/{name}"
-        publish(df, path, refresh=True)
-        summary.append(("gold", name, path))
+        summary.append(("gold", name, publish(df, f"{warehouse}/gold/{name}")))
     rows = [(layer, name, path, spark.read.parquet(path).count()) for layer, name, path in summary]
     result = spark.createDataFrame(rows, "layer string, table string, path string, rows bigint")
     if failed:
@@ -124,10 +130,10 @@ def refresh(spark: SparkSession, load_list: DataFrame, audit: DataFrame, sources
 
 def restart(spark: SparkSession, load_list: DataFrame, audit: DataFrame, sources: dict[str, DataFrame],
             warehouse: str, run_ts: dt.datetime, batch_id: int) -> DataFrame:
-    """Rerun only the tables whose latest load attempt did not succeed, from their safe watermark.
+    """Rerun only the tables whose latest attempt did not reach silver.
 
-    Batches that did land are merged again only if they are landed again, and the
-    complete merge leaves silver unchanged when they are.
+    They are landed again in full, so rows of a batch that landed but was never
+    merged arrive too; the complete merge leaves rows it already has unchanged.
     """
     own = _own_audit(spark, warehouse)
     history = audit if own is None else audit.unionByName(own.select(*audit.columns))
@@ -137,10 +143,12 @@ def restart(spark: SparkSession, load_list: DataFrame, audit: DataFrame, sources
 
 
 def _own_audit(spark: SparkSession, warehouse: str) -> DataFrame | None:
-    try:
-        return spark.read.schema(AUDIT_SCHEMA).parquet(f"{warehouse}/audit")
-    except Exception:
-        return None
+    return read_existing(spark, f"{warehouse}/audit", AUDIT_SCHEMA)
+
+
+def _log(spark: SparkSession, warehouse: str, rows: list[dict]) -> None:
+    entries = spark.createDataFrame([tuple(row.get(f.name) for f in AUDIT_SCHEMA.fields) for row in rows], AUDIT_SCHEMA)
+    entries.coalesce(1).write.mode("append").parquet(f"{warehouse}/audit")
 
 
 def source_snapshot(batches: DataFrame, spec: TableSpec) -> DataFrame:

@@ -27,6 +27,16 @@ RUN_LOG_SCHEMA = T.StructType([
 ])
 
 
+def read_existing(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
+    """Rows stored under a path, or None if there is no such path; any other read error is raised."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 class RunTable:
     """A table written in full by each run, with readers pinned to the last successful run."""
 
@@ -40,10 +50,8 @@ class RunTable:
         return f"{self.base}/_runs"
 
     def runs(self) -> DataFrame:
-        try:
-            return self.spark.read.schema(RUN_LOG_SCHEMA).parquet(self.log_path)
-        except AnalysisException:
-            return self.spark.createDataFrame([], RUN_LOG_SCHEMA)
+        log = read_existing(self.spark, self.log_path, RUN_LOG_SCHEMA)
+        return self.spark.createDataFrame([], RUN_LOG_SCHEMA) if log is None else log
 
     def latest(self):
         """Row of the latest successful run, or None (remembered until this table writes again)."""
@@ -57,6 +65,10 @@ class RunTable:
         run = self.latest()
         return None if run is None else run["batch_id"]
 
+    def merged_batches(self) -> set[int]:
+        """Batch ids of all successful runs."""
+        return {row["batch_id"] for row in self.runs().where(F.col("status") == "SUCCESS").select("batch_id").distinct().collect()}
+
     def read(self) -> DataFrame:
         """Rows of the latest successful run; an empty table (with the schema) before the first."""
         run = self.latest()
@@ -105,9 +117,19 @@ def unstage(spark: SparkSession, name: str) -> None:
     spark.catalog.dropTempView(name)
 
 
-def publish(df: DataFrame, path: str, refresh: bool = True) -> None:
-    """Store a mart. ``refresh`` replaces it; otherwise an existing mart is left as it is."""
-    df.write.mode("overwrite" if refresh else "ignore").parquet(path)
+def publish(df: DataFrame, path: str, refresh: bool = True) -> str:
+    """Store a mart as a new run and switch readers to it; returns the folder that holds its rows.
+
+    Without ``refresh`` an existing mart is left as it is. A failed write leaves the previous run
+    readable. Read the mart with ``published``.
+    """
+    mart = RunTable(df.sparkSession, path)
+    return mart.write(df) if refresh or mart.latest() is None else mart.latest()["path"]
+
+
+def published(spark: SparkSession, path: str) -> DataFrame:
+    """Rows of a published mart."""
+    return RunTable(spark, path).read()
 
 
 class HistoryTable(RunTable):
@@ -139,8 +161,12 @@ class HistoryTable(RunTable):
         return stored.where(keep).select(*columns)
 
     def _stored(self) -> DataFrame:
-        # Partition values are discovered as text; both are predicates on folders, so runs are pruned.
-        stored = self.spark.read.parquet(self.runs_path)
+        # Both partition values are predicates on folders, so runs are pruned. With a known schema the
+        # history can be read even while all its runs are empty.
+        reader = self.spark.read
+        if self.schema:
+            reader = reader.schema(T.StructType([*self.schema.fields, T.StructField("run", T.StringType())]))
+        stored = reader.parquet(self.runs_path)
         return stored.withColumn("is_current", F.col("is_current").cast("boolean"))
 
     def read_current(self) -> DataFrame:

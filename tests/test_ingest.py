@@ -135,19 +135,12 @@ def _whole(value, allow_text=True):
 
 def _load(line):
     try:
-        obj = json.loads(line, object_pairs_hook=_no_duplicates, parse_float=decimal.Decimal)
+        obj = json.loads(line, parse_float=decimal.Decimal)
     except ValueError:
         return None
     return obj if isinstance(obj, dict) else None
 
 
-def _no_duplicates(pairs):
-    keys = [k for k, _ in pairs]
-    if len(keys) != len(set(keys)):
-        raise ValueError("duplicate key")
-    return dict(pairs)
-
-
 def _lines(root, table):
     con = duckdb.connect()
     return con.execute(f"""SELECT file_path, line_number, line FROM '{root}/landing_lines.parquet'
@@ -229,3 +222,31 @@ def test_schema_validation_matches_brute_force(spark, request, scale):
     root = request.getfixturevalue(scale)
     got = sorted((r[0], r[1], r[2], tuple(r[3])) for r in ingest.schema_validation(spark, root).collect())
     assert got == sorted(_brute_validation(root))
+
+
+def test_strict_lines_in_reader_and_validator(spark):
+    base = '"incident_id":{},"date_id":1,"date":0,"zone_id":2,"incident_type":"a","animals_involved":1,"outcome":"b","animals":"c"'
+    # Lines made up for the test: trailing text, a repeated key, a fraction, a number too large, two objects.
+    lines = ["{" + base.format(5) + "}", "{" + base.format(6) + "} xyz", "{" + base.format(7) + ',"zone_id":9}',
+             "{" + base.format("5.0000001") + "}", "{" + base.format(10**30) + "}", "{},{}", "{" + base.format("8.0") + "}\r", "{}] x"]
+    rows = spark.createDataFrame([("f", n, line) for n, line in enumerate(lines)], "file_path string, line_number int, line string")
+    read = {r.line_number: (r.incident_id, r.zone_id) for r in landing.parse_landed_lines(rows, FACT_INCIDENTS).collect()}
+    assert read == {0: (5, 2), 2: (7, 9), 3: (None, 2), 4: (None, 2), 6: (8, 2)}
+    assert {r.line_number for r in landing.unreadable_lines(rows).collect()} == {1, 5, 7}
+    checked = {r.line_number: r.reasons for r in landing.validate_lines(rows, FACT_INCIDENTS).collect()}
+    assert checked == {0: [], 1: ["unparsable"], 2: [], 3: ["bad_type:incident_id"], 4: ["bad_type:incident_id"], 5: ["unparsable"],
+                       6: [], 7: ["unparsable"]}
+
+
+def test_any_supplied_table_lands_by_the_watermark_of_the_load_list(spark):
+    import datetime as dt
+    from kraal.session import run_folder
+    source = spark.createDataFrame([(1, dt.datetime(2024, 1, 1)), (2, dt.datetime(2024, 1, 3))], "report_id long, saved timestamp")
+    load_list = spark.createDataFrame([("db", "reports", "increment", "saved", "1", None)],
+                                      "database string, tablename string, loadtype string, watermark string, is_active string, target_path string")
+    audit = spark.createDataFrame([("reports", "SUCCESS", dt.datetime(2024, 1, 2), dt.datetime(2024, 1, 2))],
+                                  "tablename string, status string, high_watermark timestamp, load_timestamp timestamp")
+    base = run_folder(spark, "any-table")
+    row = ingest.ingest(spark, load_list, audit, {"reports": source}, base, dt.datetime(2024, 1, 5), 1).first()
+    assert (row.status, row.record_count, row.high_watermark) == ("SUCCESS", 1, dt.datetime(2024, 1, 3))
+    assert spark.read.json(row.landing_path).first().report_id == 2

@@ -11,7 +11,7 @@ from kraal.operators.calendar import calendar
 from kraal.plans import silver
 from kraal.sources.files import read_load_list
 from kraal.sources.raw import read_table
-from kraal.sources.tables import RunTable, ensure_table, publish, stage, unstage
+from kraal.sources.tables import RunTable, ensure_table, publish, published, stage, unstage
 from tests.oracle import assert_same
 
 
@@ -64,9 +64,9 @@ def test_typed_table_stage_publish_and_runs(spark):
     mart = _scratch(spark, "mart-probe")
     publish(df, mart)
     publish(spark.createDataFrame([(2, "b")], schema), mart, refresh=False)
-    assert spark.read.parquet(mart).collect()[0]["k"] == 1
+    assert published(spark, mart).collect()[0]["k"] == 1
     publish(spark.createDataFrame([(2, "b")], schema), mart, refresh=True)
-    assert spark.read.parquet(mart).collect()[0]["k"] == 2
+    assert published(spark, mart).collect()[0]["k"] == 2
     runs = RunTable(spark, _scratch(spark, "runs-probe"), schema)
     assert runs.read().count() == 0
     runs.write(df, batch_id=1)
@@ -83,3 +83,29 @@ def test_archive_does_nothing_when_landing_is_empty(spark):
     target = _scratch(spark, "empty-archive")
     assert archive_batches(spark, [], target) == 0
     assert not os.path.exists(target)
+
+
+def test_archive_keeps_every_byte(spark):
+    import glob
+
+    from kraal.sources.landing import archive_batches
+    base = _scratch(spark, "archive-bytes")
+    folder = f"{base}/landing/fact_incidents/fact_incidents_02012024/batch=7"
+    os.makedirs(folder)
+    text = b'{"a":1}\r\n\r\n{"b":"\xc3\xa9"}\r\n'
+    with open(f"{folder}/part-0.json", "wb") as out:
+        out.write(text)
+    assert archive_batches(spark, [folder], f"{base}/archive") == 3
+    copies = glob.glob(f"{base}/archive/table=fact_incidents/year=2024/month=01/day=02/batch_id=7/part-*")
+    assert b"".join(open(copy, "rb").read() for copy in copies) == text
+
+
+def test_history_is_readable_after_an_empty_first_run(spark):
+    from kraal.operators.scd import history_schema
+    from kraal.sources.tables import HistoryTable
+    from kraal.specs import FACT_PATROL
+    schema = history_schema(FACT_PATROL)
+    table = HistoryTable(spark, _scratch(spark, "empty-run"), schema)
+    table.write(spark.createDataFrame([], schema), 1)
+    assert table.read().count() == 0 and table.read_current().columns == schema.names
+    assert table.merged_batches() == {1}
