@@ -313,3 +313,19 @@ def risk_by_habitat_season(zones: DataFrame, dates: DataFrame, patrols: DataFram
     return (patrols.select("zone_id", "date_id", "risk_score").join(z, "zone_id").join(d, "date_id")
             .groupBy("habitat_type", "season")
             .agg(F.count(F.lit(1)).alias("patrols"), F.avg(F.col("risk_score").cast("double")).alias("mean_risk")))
+
+
+def rest_violations(rangers: DataFrame, patrols: DataFrame, max_hours: int) -> DataFrame:
+    """Rangers with more than ``max_hours`` patrol hours in any seven days in a row.
+
+    Patrols are summed per ranger and day before the rolling window, so a ranger never has more rows
+    there than days. Patrols without a date or of an unknown ranger do not count.
+    """
+    known = rangers.select("ranger_id").distinct()
+    daily = (patrols.where(F.col("date").isNotNull()).join(known, "ranger_id", "left_semi")
+             .groupBy("ranger_id", F.to_date("date").alias("day")).agg(F.coalesce(F.sum("hours_patrolled"), F.lit(0)).alias("hours")))
+    week = Window.partitionBy("ranger_id").orderBy(F.unix_date("day")).rangeBetween(-6, 0)
+    return (daily.withColumn("hours", F.sum("hours").over(week)).where(F.col("hours") > max_hours)
+            .groupBy("ranger_id")
+            .agg(F.max("hours").alias("peak_hours"), F.min_by("day", F.struct(-F.col("hours"), "day")).alias("peak_end"),
+                 F.count(F.lit(1)).alias("days_over")))

@@ -144,3 +144,12 @@ def value_transitions(batches: DataFrame, spec: TableSpec, column: str) -> DataF
             .where(F.col("_prev").isNotNull() & ~F.col("_prev.v").eqNullSafe(F.col(column)))
             .groupBy(F.col("_prev.v").alias(f"from_{column}"), F.col(column).alias(f"to_{column}"))
             .agg(F.count(F.lit(1)).alias("transitions")))
+
+
+def merge_conflicts(batches: DataFrame, spec: TableSpec) -> DataFrame:
+    """Every version of a key that has different rows in one batch, which type 2 merges refuse."""
+    versions = batches.where(F.col(spec.key).isNotNull()).select("batch_id", *spec.columns).distinct()
+    torn = versions.groupBy("batch_id", spec.key).agg(F.count(F.lit(1)).alias("_versions")).where("_versions > 1").drop("_versions")
+    return (versions.join(torn, ["batch_id", spec.key], "left_semi")
+            .select(F.lit(spec.name).alias("fact"), "batch_id", F.col(spec.key).alias("record_id"),
+                    *[column for column in spec.columns if column != spec.key]))

@@ -229,3 +229,20 @@ SELECT z.habitat_type, d.season, count(*) AS patrols, avg(CAST(p.risk_score AS D
 FROM ccp p JOIN (SELECT DISTINCT * FROM park_zones) z ON p.zone_id = z.zone_id
            JOIN (SELECT DISTINCT * FROM calendar_days) d ON p.date_id = d.date_id
 GROUP BY ALL""")
+
+# Patrol hours that a ranger may have in seven days.
+MAX_WEEK_HOURS = 45
+
+
+def ranger_rest_violations(spark: SparkSession, root: str) -> DataFrame:
+    """Rangers who patrolled too many hours in some seven days, for planning their rest."""
+    return activity.rest_violations(raw(spark, root, "park_rangers"), current_patrols(spark, root), MAX_WEEK_HOURS)
+
+
+RANGER_REST_VIOLATIONS_SQL = with_ccp("""
+, d AS (SELECT ranger_id, CAST(date AS DATE) AS day, coalesce(sum(hours_patrolled), 0) AS hours
+        FROM ccp WHERE date IS NOT NULL AND ranger_id IN (SELECT ranger_id FROM park_rangers) GROUP BY ALL),
+w AS (SELECT ranger_id, day, sum(hours) OVER (PARTITION BY ranger_id ORDER BY day
+                                              RANGE BETWEEN INTERVAL 6 DAYS PRECEDING AND CURRENT ROW) AS hours FROM d)
+SELECT ranger_id, CAST(max(hours) AS BIGINT) AS peak_hours, arg_min(day, (-hours, day)) AS peak_end, count(*) AS days_over
+FROM w WHERE hours > 45 GROUP BY ranger_id""")

@@ -23,6 +23,12 @@ def batch_duplicate_report(spark: SparkSession, root: str) -> DataFrame:
     return parts[0].unionByName(parts[1])
 
 
+def merge_conflicts_report(spark: SparkSession, root: str) -> DataFrame:
+    """Rows to correct at the source before the type 2 merges accept their batch."""
+    parts = [ops.merge_conflicts(raw(spark, root, t), spec) for spec, t in FACT_SOURCES]
+    return parts[0].unionByName(parts[1], allowMissingColumns=True)
+
+
 def late_arrival_profile(spark: SparkSession, root: str) -> DataFrame:
     parts = [ops.lateness_profile(raw(spark, root, t), spec) for spec, t in FACT_SOURCES]
     return parts[0].unionByName(parts[1])
@@ -310,3 +316,16 @@ SELECT split_part(file_path, '/', 2) AS site,
        CASE WHEN split_part(file_path, '/', 3) = 'archive' THEN 'archive' ELSE 'landing' END AS area,
        count(*) AS files, sum(size_bytes) AS bytes, max(modified_at) AS newest_modified
 FROM landing_files GROUP BY ALL"""
+
+MERGE_CONFLICTS_REPORT_SQL = """
+WITH i AS (SELECT DISTINCT batch_id, incident_id, date_id, date, zone_id, incident_type, animals_involved, outcome, animals
+           FROM incident_batches WHERE incident_id IS NOT NULL),
+p AS (SELECT DISTINCT batch_id, patrol_id, date_id, date, zone_id, ranger_id, hours_patrolled, sightings_count, risk_score
+      FROM patrol_batches WHERE patrol_id IS NOT NULL)
+SELECT 'fact_incidents' AS fact, batch_id, incident_id AS record_id, date_id, date, zone_id, incident_type, animals_involved,
+       outcome, animals, NULL AS ranger_id, NULL AS hours_patrolled, NULL AS sightings_count, NULL AS risk_score
+FROM i QUALIFY count(*) OVER (PARTITION BY batch_id, incident_id) > 1
+UNION ALL
+SELECT 'fact_patrol', batch_id, patrol_id, date_id, date, zone_id, NULL, NULL, NULL, NULL, ranger_id, hours_patrolled,
+       sightings_count, risk_score
+FROM p QUALIFY count(*) OVER (PARTITION BY batch_id, patrol_id) > 1"""

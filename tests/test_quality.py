@@ -8,6 +8,7 @@ from tests.oracle import assert_same
 CASES = {
     "quarantine_report": (q.quarantine_report, q.QUARANTINE_REPORT_SQL),
     "batch_duplicate_report": (q.batch_duplicate_report, q.BATCH_DUPLICATE_REPORT_SQL),
+    "merge_conflicts_report": (q.merge_conflicts_report, q.MERGE_CONFLICTS_REPORT_SQL),
     "late_arrival_profile": (q.late_arrival_profile, q.LATE_ARRIVAL_PROFILE_SQL),
     "watermark_missed_rows": (q.watermark_missed_rows, q.WATERMARK_MISSED_ROWS_SQL),
     "change_detect_report": (q.change_detect_report, q.CHANGE_DETECT_REPORT_SQL),
