@@ -19,13 +19,9 @@ CANDIDATE = rf"[A-Za-z0-9+/_=-]{{{WINDOW},}}"
 #: Character classes, narrowest first: (all characters of the candidate, entropy of a window in bits).
 #: Random strings reach about 3.4 bits for hexadecimal digits and 4.1 for letters and digits.
 CLASSES = ((r"^[0-9a-fA-F]+$", 3.0), (r"^[A-Z0-9]+$", 3.7), (r"^.+$", 3.8))
-#: Candidates that are no secrets: plain or joined words, paths, UUIDs, rulers.
-ALLOWED = (
-    r"^[-_/+=]*([A-Za-z]?[a-z]*|[A-Z]+)([-_/+=]+([A-Za-z]?[a-z]*|[A-Z]+|[0-9]+))*$",
-    r"^[0-9]+$",
-    r"^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$",
-    r"(?i)example|0123456789|abcdefghij",
-)
+#: Candidates that are no secrets: those of plain words and numbers only, UUIDs, and rulers or samples.
+PLAIN_PART = r"(?<![A-Za-z0-9])(?:[A-Za-z][a-z]*|[A-Z]+|[0-9]+)(?![A-Za-z0-9])"
+ALLOWED = r"(?i)^[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}$|example|0123456789|abcdefghij"
 ENTROPY = "entropy"
 SPANS = "array<struct<start:int,rank:int,end:int,kind:string>>"
 
@@ -67,38 +63,37 @@ def _peak(candidate: Column, least: Column) -> Column:
     and takes off the one that leaves, and changes the sum of n * log2(n) by just those two counts.
     """
     weights = F.array(*(F.lit(n * math.log2(n) if n else 0.0) for n in range(WINDOW + 2)))
-    code = lambda at: F.ascii(F.substr(candidate, at, F.lit(1)))
-    start = F.struct(F.array_repeat(F.lit(0), 128).alias("counts"), F.lit(0.0).alias("sum"),
+    codes = F.transform(F.split(candidate, ""), F.ascii)
+    earlier = F.concat(F.array_repeat(F.lit(None).cast("int"), WINDOW), codes)
+    moves = F.filter(F.arrays_zip(codes.alias("enters"), earlier.alias("leaves")), lambda move: move["enters"].isNotNull())
+    start = F.struct(F.array_repeat(F.lit(0), 128).alias("counts"), F.lit(0.0).alias("sum"), F.lit(0).alias("end"), least.alias("least"),
                      F.lit(None).cast("int").alias("first"), F.lit(None).cast("int").alias("last"))
 
-    def put(state: Column, character: Column, change: int) -> Column:
-        now = F.get(state["counts"], character)
-        return F.struct(
-            F.transform(state["counts"], lambda n, i: F.when(i == character, n + change).otherwise(n)).alias("counts"),
-            (state["sum"] + F.get(weights, now + change) - F.get(weights, now)).alias("sum"),
-            state["first"].alias("first"), state["last"].alias("last"))
-
-    def look(state: Column, end: Column) -> Column:
-        hot = (end >= WINDOW) & (math.log2(WINDOW) - state["sum"] / WINDOW >= least)
-        return F.struct(state["counts"].alias("counts"), state["sum"].alias("sum"),
-                        F.when(hot & state["first"].isNull(), end - WINDOW).otherwise(state["first"]).alias("first"),
-                        F.when(hot, end).otherwise(state["last"]).alias("last"))
-
-    # Two steps per character: the one that leaves (if any), then the one that enters.
-    steps = F.flatten(F.transform(F.sequence(F.lit(1), F.length(candidate)), lambda i: F.array(-i, i)))
+    def counted(state: Column, move: Column) -> Column:
+        leaves, enters = F.coalesce(move["leaves"], F.lit(-1)), move["enters"]
+        had = F.get(state["counts"], leaves)
+        lost = F.when(leaves >= 0, F.get(weights, had) - F.get(weights, had - 1)).otherwise(0.0)
+        others = F.get(state["counts"], enters) - (leaves == enters).cast("int")
+        counts = F.transform(state["counts"], lambda n, code: n + (code == enters).cast("int") - (code == leaves).cast("int"))
+        return F.struct(counts.alias("counts"), (state["sum"] - lost + F.get(weights, others + 1) - F.get(weights, others)).alias("sum"),
+                        (state["end"] + 1).alias("end"), state["least"].alias("least"), state["first"].alias("first"), state["last"].alias("last"))
 
-    def step(state: Column, i: Column) -> Column:
-        leaving = F.when(-i > WINDOW, put(state, code(-i - WINDOW), -1)).otherwise(state)
-        return F.when(i < 0, leaving).otherwise(look(put(state, code(i), 1), i))
+    def looked(state: Column) -> Column:
+        hot = (state["end"] >= WINDOW) & (math.log2(WINDOW) - state["sum"] / WINDOW >= state["least"])
+        return F.struct(state["counts"].alias("counts"), state["sum"].alias("sum"), state["end"].alias("end"), state["least"].alias("least"),
+                        F.when(hot & state["first"].isNull(), state["end"] - WINDOW).otherwise(state["first"]).alias("first"),
+                        F.when(hot, state["end"]).otherwise(state["last"]).alias("last"))
 
-    return F.aggregate(steps, start, step, lambda state: F.struct(state["first"].alias("first"), state["last"].alias("last")))
+    # The one-element array holds the new counts, so that looking at them doesn't work them out again.
+    return F.aggregate(moves, start, lambda state, move: F.element_at(F.transform(F.array(counted(state, move)), looked), 1),
+                       lambda state: F.struct(state["first"].alias("first"), state["last"].alias("last")))
 
 
 def _random(text: Column) -> Column:
     """Spans of candidate strings that look random and are not on the allow-list."""
     least = F.lit(CLASSES[-1][1])
     level = lambda hit: F.coalesce(*(F.when(hit.rlike(pattern), F.lit(bits)) for pattern, bits in CLASSES), least)
-    odd = F.filter(_matches(text, CANDIDATE), lambda m: ~_any(m["hit"], ALLOWED))
+    odd = F.filter(_matches(text, CANDIDATE), lambda m: ~_allowed(m["hit"]))
     peaks = F.transform(odd, lambda m: F.struct(m["start"].alias("start"), _peak(m["hit"], level(m["hit"])).alias("peak")))
     spans = F.transform(F.filter(peaks, lambda p: p["peak"]["last"].isNotNull()), lambda p: F.struct(
         (p["start"] + p["peak"]["first"]).alias("start"), F.lit(len(FORMS)).alias("rank"),
@@ -106,8 +101,9 @@ def _random(text: Column) -> Column:
     return F.when(text.rlike(CANDIDATE), spans.cast(SPANS)).otherwise(_no_spans())
 
 
-def _any(value: Column, patterns: tuple[str, ...]) -> Column:
-    return value.rlike("|".join(f"(?:{pattern})" for pattern in patterns))
+def _allowed(candidate: Column) -> Column:
+    """Whether a candidate is on the allow-list."""
+    return candidate.rlike(ALLOWED) | ~F.regexp_replace(candidate, PLAIN_PART, "").rlike("[A-Za-z0-9]")
 
 
 def known_secrets(text: Column) -> Column:

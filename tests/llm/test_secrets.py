@@ -49,3 +49,23 @@ def test_masking_and_odd_texts(spark):
     assert found[0] == ("", "", None) and found[1] == ("", "", "")
     assert found[2][2] == "a [SECRET] b [SECRET], [SECRET]"
     assert found[3][2].endswith("word [SECRET]") and found[4][0] == ""
+
+
+def test_long_rules_words_and_blobs_take_linear_time(spark):
+    blob = "".join(random.Random(6).choices(string.ascii_letters + string.digits, k=100_000))
+    found = scan(spark, ["-" * 100_000 + "1a", "a-" * 50_000 + "b2c", blob])
+    assert [more for _, more, _ in found[:2]] == ["", ""]
+    assert found[2][1].startswith("entropy:") and found[2][1].endswith(":100000")
+
+
+def test_window_entropy_equals_a_plain_count(spark):
+    from collections import Counter
+    from math import log2
+
+    from kraal.llm.secrets import CLASSES, WINDOW
+    draw = random.Random(9)
+    texts = ["".join(draw.choices("abcdefghijKLMNOP123456"[:draw.randint(8, 22)], k=60)) + "z9" for _ in range(60)]
+    for text, (_, more, _) in zip(texts, scan(spark, texts)):
+        windows = [Counter(text[i:i + WINDOW]).values() for i in range(len(text) - WINDOW + 1)]
+        hot = [i for i, counts in enumerate(windows) if -sum(n / WINDOW * log2(n / WINDOW) for n in counts) >= CLASSES[2][1]]
+        assert more == (f"entropy:{hot[0]}:{hot[-1] + WINDOW}" if hot and "abcdefghij" not in text else "")
