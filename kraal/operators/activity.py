@@ -329,3 +329,28 @@ def rest_violations(rangers: DataFrame, patrols: DataFrame, max_hours: int) -> D
             .groupBy("ranger_id")
             .agg(F.max("hours").alias("peak_hours"), F.min_by("day", F.struct(-F.col("hours"), "day")).alias("peak_end"),
                  F.count(F.lit(1)).alias("days_over")))
+
+
+def response_gaps(incidents: DataFrame, patrols: DataFrame) -> DataFrame:
+    """Per zone, days from an incident to the zone's next patrol on a later day.
+
+    Incidents and patrols are summed per zone and day first, so the window that looks ahead for the
+    next patrol day sees at most one row per zone and day. A patrol on the incident's own day does
+    not count, as it may have come first.
+    """
+    day = F.to_date("date").alias("day")
+    reported = incidents.where(F.col("date").isNotNull()).select("zone_id", day, "incident_id", F.lit(False).alias("patrolled"))
+    walked = patrols.where(F.col("date").isNotNull()).select(
+        "zone_id", day, F.lit(None).cast("bigint").alias("incident_id"), F.lit(True).alias("patrolled"))
+    days = reported.unionByName(walked).groupBy("zone_id", "day").agg(
+        F.count("incident_id").alias("n"), F.min("incident_id").alias("incident_id"), F.max("patrolled").alias("patrolled"))
+    later = Window.partitionBy("zone_id").orderBy("day").rowsBetween(1, Window.unboundedFollowing)
+    following = F.first(F.when(F.col("patrolled"), F.col("day")), ignorenulls=True).over(later)
+    gaps = days.withColumn("gap", F.datediff(following, "day")).where("n > 0")
+    answered = F.sum(F.when(F.col("gap").isNotNull(), F.col("n")))
+    return gaps.groupBy("zone_id").agg(
+        F.sum("n").alias("incidents"),
+        F.sum(F.when(F.col("gap").isNull(), F.col("n")).otherwise(0)).alias("unanswered"),
+        F.try_divide(F.sum(F.col("gap") * F.col("n")).cast("double"), answered).alias("mean_gap_days"),
+        F.max("gap").alias("max_gap_days"),
+        F.min_by("incident_id", F.when(F.col("gap").isNotNull(), F.struct(-F.col("gap"), "incident_id"))).alias("slowest_incident_id"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kraal.operators import activity
+from kraal.operators import activity, staffing
 from kraal.plans.common import current_incidents, current_patrols, raw, with_both, with_cci, with_ccp
 
 
@@ -239,6 +239,16 @@ def ranger_rest_violations(spark: SparkSession, root: str) -> DataFrame:
     return activity.rest_violations(raw(spark, root, "park_rangers"), current_patrols(spark, root), MAX_WEEK_HOURS)
 
 
+def zone_response_gap(spark: SparkSession, root: str) -> DataFrame:
+    """How long each zone waits for a patrol after an incident."""
+    return activity.response_gaps(current_incidents(spark, root), current_patrols(spark, root))
+
+
+def ranger_deployment_plan(spark: SparkSession, root: str) -> DataFrame:
+    """The zone each ranger should work in, by zone risk and experience."""
+    return staffing.deploy_by_risk(raw(spark, root, "park_rangers"), raw(spark, root, "park_zones"), current_patrols(spark, root))
+
+
 RANGER_REST_VIOLATIONS_SQL = with_ccp("""
 , d AS (SELECT ranger_id, CAST(date AS DATE) AS day, coalesce(sum(hours_patrolled), 0) AS hours
         FROM ccp WHERE date IS NOT NULL AND ranger_id IN (SELECT ranger_id FROM park_rangers) GROUP BY ALL),
@@ -246,3 +256,27 @@ w AS (SELECT ranger_id, day, sum(hours) OVER (PARTITION BY ranger_id ORDER BY da
                                               RANGE BETWEEN INTERVAL 6 DAYS PRECEDING AND CURRENT ROW) AS hours FROM d)
 SELECT ranger_id, CAST(max(hours) AS BIGINT) AS peak_hours, arg_min(day, (-hours, day)) AS peak_end, count(*) AS days_over
 FROM w WHERE hours > 45 GROUP BY ranger_id""")
+
+ZONE_RESPONSE_GAP_SQL = with_both("""
+, gaps AS (
+  SELECT zone_id, incident_id,
+         (SELECT min(CAST(p.date AS DATE)) FROM ccp p
+          WHERE p.zone_id = i.zone_id AND CAST(p.date AS DATE) > CAST(i.date AS DATE)) - CAST(i.date AS DATE) AS gap
+  FROM cci i WHERE date IS NOT NULL)
+SELECT zone_id, count(*) AS incidents, count(*) FILTER (gap IS NULL) AS unanswered, avg(gap) AS mean_gap_days,
+       max(gap) AS max_gap_days, first(incident_id ORDER BY gap DESC, incident_id) FILTER (gap IS NOT NULL) AS slowest_incident_id
+FROM gaps GROUP BY zone_id""")
+
+RANGER_DEPLOYMENT_PLAN_SQL = with_ccp("""
+, people AS (SELECT ranger_id, max(years_of_experience) AS years_of_experience,
+                    row_number() OVER (ORDER BY max(years_of_experience) DESC NULLS LAST, ranger_id) AS place
+             FROM park_rangers WHERE ranger_id IS NOT NULL GROUP BY ranger_id),
+risks AS (SELECT zone_id, CAST(2 * sum(risk_score) * 100 + count(risk_score) AS BIGINT) // (2 * count(risk_score)) AS cents
+          FROM ccp WHERE zone_id IN (SELECT zone_id FROM park_zones) AND risk_score IS NOT NULL GROUP BY zone_id),
+shares AS (SELECT *, (SELECT count(*) FROM people) * cents AS share, (SELECT sum(cents) FROM risks) AS total FROM risks),
+cut AS (SELECT *, share // total AS whole, row_number() OVER (ORDER BY share % total DESC, zone_id) AS turn FROM shares),
+filled AS (SELECT *, whole + CASE WHEN turn <= (SELECT count(*) FROM people) - (SELECT sum(whole) FROM cut)
+                             THEN 1 ELSE 0 END AS places FROM cut),
+ends AS (SELECT *, sum(places) OVER (ORDER BY cents DESC, zone_id) AS last FROM filled)
+SELECT ranger_id, years_of_experience, zone_id, CAST(cents / 100 AS DECIMAL(10, 2)) AS zone_risk
+FROM people JOIN ends ON place <= last AND place > last - places""")

@@ -51,6 +51,13 @@ def scd2_complete_patrol(spark: SparkSession, root: str) -> DataFrame:
     return scd.replay_complete(raw(spark, root, FACT_PATROL.raw_table), FACT_PATROL)
 
 
+def history_growth_report(spark: SparkSession, root: str) -> DataFrame:
+    """Rows that each landed batch adds to the type 2 histories, expires, and leaves current."""
+    incidents, patrols = (scd.growth_per_batch(raw(spark, root, spec.raw_table), spec).select(F.lit(spec.name).alias("fact"), "*")
+                          for spec in (FACT_INCIDENTS, FACT_PATROL))
+    return incidents.unionByName(patrols)
+
+
 def clean_current_rows(spark: SparkSession, root: str) -> DataFrame:
     """Current incident rows labelled 'clean' or 'quarantined'."""
     return labelled_current(scd2_complete_incidents(spark, root), FACT_INCIDENTS)

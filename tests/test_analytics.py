@@ -10,7 +10,8 @@ NAMES = ["ranger_workload_monthly", "zone_month_coverage", "unpatrolled_incident
          "monthly_incident_rollup", "ranger_patrol_streaks", "patrol_gap_zones",
          "incident_response_by_seniority", "patrol_effort_by_experience", "incident_outcome_by_zone",
          "top_rangers_per_zone", "top_zones_per_habitat", "sighting_anomalies", "animal_incident_summary",
-         "ranger_primary_zone", "risk_by_habitat_season", "ranger_rest_violations"]
+         "ranger_primary_zone", "risk_by_habitat_season", "ranger_rest_violations",
+         "zone_response_gap", "ranger_deployment_plan"]
 
 
 @pytest.mark.parametrize("name", NAMES)

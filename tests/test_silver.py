@@ -112,3 +112,29 @@ def test_replay_equals_batch_by_batch_merges(spark, small, spec, complete):
         assert _rows(table.read()) == before
         assert os.path.isdir(table.log_path)
         assert table.runs().where(F.col("status") == "SUCCESS").count() == 4
+
+
+def test_growth_equals_merging_the_batches_one_by_one(spark):
+    rows = [(1, "Escaped", 1, 1), (2, "Escaped", 1, 1), (None, "Escaped", 1, 1), (1, "Arrested", 2, 2), (None, "Escaped", 2, 2),
+            (1, "Arrested", 3, 3), (1, None, 4, 3), (3, "Escaped", 4, 3), (None, "Arrested", 4, 3)]
+    batches = _batches_df(spark, rows)
+    history = HistoryTable(spark, tempfile.mkdtemp(prefix="growth-"), scd.history_schema(FACT_INCIDENTS))
+    current, want = 0, []
+    for batch in (1, 2, 3, 4):
+        daily.merge_landed_batches(batches.where(F.col("batch_id") <= batch), FACT_INCIDENTS, history)
+        stored, before = history.read().groupBy("is_current").count().collect(), current
+        sizes = {row["is_current"]: row["count"] for row in stored}
+        current = sizes[True]
+        expired = sizes.get(False, 0) - sum(w[2] for w in want)
+        want.append((batch, current - before + expired, expired, current))
+    got = scd.growth_per_batch(batches, FACT_INCIDENTS).select("batch_id", "inserted", "expired", "current_rows")
+    assert sorted(map(tuple, got.collect())) == want
+
+
+def test_growth_adds_up_to_the_final_history(spark, small):
+    report = silver.history_growth_report(spark, small)
+    for fact, history in (("fact_incidents", silver.scd2_complete_incidents), ("fact_patrol", silver.scd2_complete_patrol)):
+        own = report.where(F.col("fact") == fact)
+        assert own.agg(F.sum("inserted")).first()[0] == history(spark, small).count()
+        last = own.orderBy(F.desc("landed_at"), F.desc("batch_id")).first()
+        assert last["current_rows"] == history(spark, small).where("is_current").count()
