@@ -13,11 +13,14 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from kraal.functions.typing import flag_rows
 from kraal.operators import loads
+from kraal.operators.current import latest_versions, null_key_rows
 from kraal.plans.common import raw
 from kraal.session import run_folder
 from kraal.sources import landing
-from kraal.sources.tables import read_existing
+from kraal.sources.rotation import LandingRotation
+from kraal.sources.tables import RunTable, read_existing, replace_rows
 from kraal.specs import ALL_TABLES, FACT_INCIDENTS, FACT_PATROL, TableSpec
 
 # Time of the scheduled run the extract jobs are evaluated for.
@@ -200,6 +203,31 @@ def land_all_batches(encoded: DataFrame, landing_root: str, spec: TableSpec) ->
     return folder
 
 
+def landing_rotation(spark: SparkSession, root: str) -> DataFrame:
+    """Land every fact batch, archive all but each table's newest, and report where each one lies."""
+    states = []
+    for spec in (FACT_INCIDENTS, FACT_PATROL):
+        rotation = LandingRotation(spark, spec)
+        rotation.land(raw(spark, root, spec.raw_table))
+        states.append(rotation.state())
+    return states[0].unionByName(states[1]).select("tablename", "batch_id", "area", "archive_day", "lines")
+
+
+def rebuild_from_archive(spark: SparkSession, root: str) -> DataFrame:
+    """Current incidents rebuilt from the landed and archived lines alone, after a loss of the warehouse.
+
+    Each incident comes from its latest file, by the date in the file's name. Lines that cannot be read
+    are kept beside the rebuilt table, with their file and line number.
+    """
+    spec, base = FACT_INCIDENTS, run_folder(spark, "rebuild")
+    lines = _lines_of(spark, root, spec).where(landing.file_day("file_path").isNotNull())
+    landing.unreadable_lines(lines).write.parquet(f"{base}/unreadable")
+    rows = landing.parse_landed_lines(lines, spec).withColumns({"landed_at": landing.file_day("file_path"), "batch_id": F.lit(0)})
+    silver = RunTable(spark, f"{base}/{spec.name}")
+    replace_rows(flag_rows(latest_versions(rows, spec).unionByName(null_key_rows(rows, spec)), spec), silver)
+    return silver.read()
+
+
 def archive_landing(spark: SparkSession, root: str) -> DataFrame:
     return landing.archive_plan(raw(spark, root, "landing_files"))
 
@@ -302,3 +330,12 @@ SELECT file_path, valid,
        CASE WHEN valid THEN 'landing/' || seg[2] || '/archive/' || seg[3] || '/' || substr(stamp, 5, 4) || '/'
                             || substr(stamp, 3, 2) || '/' || substr(stamp, 1, 2) || '/' || name END AS archive_path
 FROM v"""
+
+LANDING_ROTATION_SQL = """
+WITH landed AS (SELECT 'fact_incidents' AS tablename, batch_id, landed_at FROM incident_batches
+                UNION ALL SELECT 'fact_patrol', batch_id, landed_at FROM patrol_batches),
+batches AS (SELECT tablename, batch_id, landed_at, count(*) AS lines,
+                   row_number() OVER (PARTITION BY tablename ORDER BY landed_at DESC, batch_id DESC) = 1 AS newest
+            FROM landed GROUP BY tablename, batch_id, landed_at)
+SELECT tablename, batch_id, CASE WHEN newest THEN 'landing' ELSE 'archive' END AS area,
+       CASE WHEN NOT newest THEN strftime(landed_at, '%Y/%m/%d') END AS archive_day, lines FROM batches"""

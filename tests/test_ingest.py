@@ -4,6 +4,7 @@ import datetime as dt
 import decimal
 import json
 import os
+import re
 
 import duckdb
 import pytest
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 
 from kraal.plans import ingest
 from kraal.sources import landing
+from kraal.sources.rotation import LandingRotation
 from kraal.specs import FACT_INCIDENTS, FACT_PATROL
 from tests.oracle import assert_same
 
@@ -22,6 +24,7 @@ CASES = {
     "load_failure_causes": (ingest.load_failure_causes, ingest.LOAD_FAILURE_CAUSES_SQL),
     "incremental_extract": (ingest.incremental_extract, ingest.INCREMENTAL_EXTRACT_SQL),
     "full_extract": (ingest.full_extract, ingest.FULL_EXTRACT_SQL),
+    "landing_rotation": (ingest.landing_rotation, ingest.LANDING_ROTATION_SQL),
     "archive_landing": (ingest.archive_landing, ingest.ARCHIVE_LANDING_SQL),
 }
 
@@ -250,3 +253,41 @@ def test_any_supplied_table_lands_by_the_watermark_of_the_load_list(spark):
     row = ingest.ingest(spark, load_list, audit, {"reports": source}, base, dt.datetime(2024, 1, 5), 1).first()
     assert (row.status, row.record_count, row.high_watermark) == ("SUCCESS", 1, dt.datetime(2024, 1, 3))
     assert spark.read.json(row.landing_path).first().report_id == 2
+
+
+def test_rotation_batch_by_batch_equals_catching_up(spark, small):
+    batches = spark.read.parquet(os.path.join(small, "incident_batches.parquet"))
+    order = [r["batch_id"] for r in batches.select("landed_at", "batch_id").distinct().orderBy("landed_at", "batch_id").collect()][:4]
+    stepwise, at_once = LandingRotation(spark, FACT_INCIDENTS), LandingRotation(spark, FACT_INCIDENTS)
+    for batch in order:
+        stepwise.land(batches.where(F.col("batch_id") == batch))
+    at_once.land(batches.where(F.col("batch_id").isin(order)))
+    assert sorted(map(str, stepwise.state().collect())) == sorted(map(str, at_once.state().collect()))
+    stored = spark.read.option("recursiveFileLookup", "true").text(stepwise.landing)
+    expected = batches.where(F.col("batch_id") == order[-1]).select(landing.json_record(FACT_INCIDENTS))
+    assert sorted(r[0] for r in stored.collect()) == sorted(r[0] for r in expected.collect())
+
+
+def _rebuilt(rows):
+    """The rebuilt incidents by plain Python, from typed rows (file path, values)."""
+    best, unkeyed = {}, set()
+    order = lambda values: [(v is not None, v.encode() if isinstance(v, str) else v or 0) for v in values]
+    for path, values in rows:
+        if not (stamp := re.search(r"_(\d{2})(\d{2})(\d{4})\.json$", path)):
+            continue
+        if values[0] is None:
+            unkeyed.add(values)
+        else:
+            best[values[0]] = max(best.get(values[0], ((), [], None)), (stamp.groups()[::-1], order(values), values))
+    return [(*v, v[0] is None or v[1] is None) for v in [*(b[2] for b in best.values()), *unkeyed]]
+
+
+@pytest.mark.parametrize("scale", ["small", "odd"])
+def test_rebuild_takes_each_incident_from_its_latest_file(spark, request, scale):
+    root = request.getfixturevalue(scale)
+    lines = spark.read.parquet(os.path.join(root, "landing_lines.parquet")).where("file_path like '%/fact_incidents/%'")
+    typed = landing.parse_landed_lines(lines, FACT_INCIDENTS).collect()
+    want = _rebuilt([(row["file_path"], tuple(row[c] for c in FACT_INCIDENTS.columns)) for row in typed])
+    got = ingest.rebuild_from_archive(spark, root)
+    assert got.columns == [*FACT_INCIDENTS.columns, "is_quarantined"]
+    assert sorted(map(str, map(tuple, got.collect()))) == sorted(map(str, want)) and want
