@@ -52,3 +52,9 @@ def clean_current_patrols(batches: DataFrame) -> DataFrame:
     keyed = latest_versions(batches, FACT_PATROL)
     unkeyed = null_key_rows(batches.where(F.col("date_id").isNotNull()), FACT_PATROL)
     return keyed.unionByName(unkeyed)
+
+
+def latest_saves(rows: DataFrame, key: str, updated_at: str) -> DataFrame:
+    """Per key, the row with the latest update time; of several, the greatest by value order."""
+    best = rows.groupBy(key).agg(F.max(F.struct(F.col(updated_at).alias("_at"), F.struct(*rows.columns).alias("row"))).alias("best"))
+    return best.select("best.row.*")
