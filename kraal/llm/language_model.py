@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -71,9 +73,11 @@ def traverse(arcs: list[list[float]], failures: list[list[float]]) -> float:
     return score
 
 
-def score_texts(docs: DataFrame, learn: Column, order: int = 2) -> DataFrame:
+def score_texts(docs: DataFrame, learn: Column, order: int = 3) -> DataFrame:
     """Log10 probability of every text under a model learned from the rows where ``learn`` is true.
 
+    The model knows runs of up to ``order`` words.
+
     Takes ``doc_id`` and ``text``; other columns are ignored. Returns one row per input row with
     ``doc_id``, ``learned``, ``n_tokens``, ``n_known``, ``train_tokens``, ``base_score`` (single words
     only) and ``score``. A null text counts as empty, which is one end mark. A null ``learn`` is false.
@@ -81,25 +85,28 @@ def score_texts(docs: DataFrame, learn: Column, order: int = 2) -> DataFrame:
     All n-grams of all learning rows count, none is pruned. The model is as large as the corpus, so it
     is never gathered: documents are dealt to shards, each shard sends the sorted hashes of its
     n-grams to the key range that counts them, and gets back the totals of just those. A frequent
-    n-gram thus costs one entry per shard, however often it occurs.
+    n-gram thus costs one entry per shard, however often it occurs. Texts, hashes and counts travel
+    compressed without loss, as they make up all of the shuffled data.
     """
     own = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), F.coalesce(learn, F.lit(False)).alias("learned"))
     size = own.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 0
     shards = 1 + size // SHARD_BYTES
     total, vocabulary = _training_words(own, shards)
-    dealt = own.withColumn("shard", F.pmod(F.xxhash64("doc_id", "text"), F.lit(shards)))
+    id_type = docs.schema["doc_id"].dataType.simpleString()
+    dealt = (own.withColumn("shard", F.pmod(F.xxhash64("doc_id", "text"), F.lit(shards))).withColumn("text", F.col("text").cast("binary"))
+             .mapInArrow(_compressed, f"doc_id {id_type}, text binary, learned boolean, shard long"))
 
     def counted(group: pd.DataFrame) -> pd.DataFrame:
-        keys, starts = ngram_keys(group["text"].tolist(), order)
+        keys, starts = ngram_keys([zlib.decompress(text).decode("utf-8", "replace") for text in group["text"]], order)
         learned = np.repeat(group["learned"].to_numpy(), np.diff(starts))
         return pd.DataFrame([
-            (int(group["shard"].iloc[0]), size, key_range, some.tobytes(), *_packed(counts))
+            (int(group["shard"].iloc[0]), size, key_range, _packed_keys(some), *_packed(counts))
             for size, of_size in enumerate(keys)
             for key_range, some, counts in _by_range(*_distinct(of_size, learned), shards)
         ], columns=["shard", "size", "key_range", "keys", "width", "counts"])
 
     def summed(group: pd.DataFrame) -> pd.DataFrame:
-        keys = [np.frombuffer(blob, np.uint64) for blob in group["keys"]]
+        keys = [_unpacked_keys(blob) for blob in group["keys"]]
         counts = np.concatenate(_unpacked(group))
         _, which = np.unique(np.concatenate(keys), return_inverse=True)
         totals = np.bincount(which, weights=counts)[which]
@@ -108,7 +115,7 @@ def score_texts(docs: DataFrame, learn: Column, order: int = 2) -> DataFrame:
         return group[["shard", "size", "key_range"]].assign(width=widths, counts=blobs)
 
     def scored(group: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
-        keys, starts = ngram_keys(group["text"].tolist(), order)
+        keys, starts = ngram_keys([zlib.decompress(text).decode("utf-8", "replace") for text in group["text"]], order)
         counts = []
         for size, of_size in enumerate(keys):
             totals = np.concatenate(_unpacked(answers[answers["size"] == size].sort_values("key_range")))
@@ -126,20 +133,46 @@ def score_texts(docs: DataFrame, learn: Column, order: int = 2) -> DataFrame:
         counted, "shard long, size int, key_range long, keys binary, width int, counts binary")
     answers = requests.groupBy("key_range").applyInPandas(
         summed, "shard long, size int, key_range long, width int, counts binary")
-    id_type = docs.schema["doc_id"].dataType.simpleString()
     return (dealt.groupBy("shard").cogroup(answers.groupBy("shard")).applyInPandas(
         scored, f"doc_id {id_type}, learned boolean, n_tokens long, n_known long, base_score double, "
                 "score double, train_tokens long"))
 
 
+def _compressed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Batches with their ``text`` compressed, one by one."""
+    for batch in batches:
+        texts = pa.array([zlib.compress(text, 1) for text in batch.column("text").to_pylist()], pa.binary())
+        yield pa.RecordBatch.from_arrays([texts if name == "text" else batch.column(name) for name in batch.schema.names], batch.schema.names)
+
+
+def _squeezed(planes: np.ndarray) -> bytes:
+    """Compressed bytes; fast, and good for runs and for bytes of few values."""
+    writer = zlib.compressobj(1, strategy=zlib.Z_RLE)
+    return writer.compress(planes.tobytes()) + writer.flush()
+
+
 def _packed(counts: np.ndarray) -> tuple[int, bytes]:
-    """Counts in as few bytes each as their largest needs, and that number of bytes."""
+    """Compressed counts, and the bytes that their largest needs."""
     kind = np.min_scalar_type(int(counts.max(initial=0)))
-    return kind.itemsize, counts.astype(kind).tobytes()
+    return kind.itemsize, _squeezed(counts.astype(kind).view(np.uint8).reshape(-1, kind.itemsize).T)
 
 
 def _unpacked(rows: pd.DataFrame) -> list[np.ndarray]:
-    return [np.frombuffer(blob, f"u{width}") for width, blob in zip(rows["width"], rows["counts"])]
+    return [np.frombuffer(zlib.decompress(blob), np.uint8).reshape(width, -1).T.copy().view(f"u{width}").ravel()
+            for width, blob in zip(rows["width"], rows["counts"])]
+
+
+def _packed_keys(keys: np.ndarray) -> bytes:
+    """Sorted keys as the steps between them: the three high bytes of all, compressed, then the low ones, which are random."""
+    planes = np.diff(keys, prepend=np.uint64(0)).view(np.uint8).reshape(-1, 8).T
+    return _squeezed(planes[5:]) + planes[:5].tobytes()
+
+
+def _unpacked_keys(blob: bytes) -> np.ndarray:
+    reader = zlib.decompressobj()
+    high = reader.decompress(blob)
+    planes = np.frombuffer(reader.unused_data + high, np.uint8).reshape(8, -1)
+    return np.cumsum(planes.T.copy().view(np.uint64).ravel(), dtype=np.uint64)
 
 
 def _distinct(keys: np.ndarray, learned: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -164,13 +197,13 @@ def _training_words(docs: DataFrame, ranges: int) -> tuple[int, int]:
             keys, starts = ngram_keys(batch["text"].tolist(), 1)
             real = np.delete(keys[0], starts[:-1])
             distinct = np.unique(real)
-            yield pd.DataFrame([(key_range, some.tobytes(), int(counts.sum())) for key_range, some, counts
+            yield pd.DataFrame([(key_range, _packed_keys(some), int(counts.sum())) for key_range, some, counts
                                 in _by_range(distinct, np.zeros(len(distinct)), ranges)],
                                columns=["key_range", "keys", "tokens"]).assign(
                 tokens=lambda rows: np.where(np.arange(len(rows)) == 0, len(real), 0))
 
     def merged(group: pd.DataFrame) -> pd.DataFrame:
-        distinct = np.unique(np.concatenate([np.frombuffer(blob, np.uint64) for blob in group["keys"]]))
+        distinct = np.unique(np.concatenate([_unpacked_keys(blob) for blob in group["keys"]]))
         return pd.DataFrame({"tokens": [group["tokens"].sum()], "words": [len(distinct)]})
 
     sums = (docs.where("learned").select("text").mapInPandas(listed, "key_range long, keys binary, tokens long")

@@ -10,37 +10,38 @@ from kraal.llm.language_model import ADDED, PRIOR, score_texts, traverse
 ROWS = [(1, "the cat sat"), (2, "The cat ran\tthe cat"), (3, None), (4, ""), (5, "a dog sat"), (6, "the cat sat"), (7, "the the the")]
 
 
-def expected(rows, learned):
+def expected(rows, learned, order):
     """Plain count-and-interpolate version of the model."""
-    texts = {i: ["<s>", *(text or "").lower().split(), "</s>"] for i, text in rows}
-    single, pairs = Counter(), Counter()
-    for i, words in texts.items():
-        if i in learned:
-            single.update(words)
-            pairs.update(zip(words, words[1:]))
-    total = sum(single.values()) - single["<s>"]
-    known = len(single) - ("<s>" in single)
+    texts = {i: ("<s>", *(text or "").lower().split(), "</s>") for i, text in rows}
+    seen = Counter(words[at:at + size] for i, words in texts.items() if i in learned
+                   for size in range(1, order + 1) for at in range(len(words) - size + 1))
+    single = {run[0]: count for run, count in seen.items() if len(run) == 1 and run[0] != "<s>"}
+    total = sum(single.values())
     out = {}
     for i, words in texts.items():
         base = score = 0.0
-        for before, word in zip(words, words[1:]):
-            chance = (single[word] + ADDED) / (total + ADDED * (known + 1))
+        for at in range(1, len(words)):
+            chance = (single.get(words[at], 0) + ADDED) / (total + ADDED * (len(single) + 1))
             base += math.log10(chance)
-            score += math.log10((pairs[before, word] + PRIOR * chance) / (single[before] + PRIOR))
-        out[i] = (len(words) - 1, sum(single[w] > 0 for w in words[1:]), total, base, score)
+            for first in range(at - 1, max(-1, at - order), -1):
+                chance = (seen[words[first:at + 1]] + PRIOR * chance) / (seen[words[first:at]] + PRIOR)
+            score += math.log10(chance)
+        out[i] = (len(words) - 1, sum(w in single for w in words[1:]), total, base, score)
     return out
 
 
+@pytest.mark.parametrize("order", [None, 2, 4])
 @pytest.mark.parametrize("learned", [{1, 2, 3, 5}, set(), {1, 2, 3, 4, 5, 6, 7}])
-def test_scores_equal_a_plain_version(spark, learned):
+def test_scores_equal_a_plain_version(spark, learned, order):
     docs = spark.createDataFrame(ROWS, "doc_id long, text string").withColumn("shard", F.lit("clash"))
-    found = score_texts(docs, F.col("doc_id").isin(*learned) if learned else F.lit(None).cast("boolean")).collect()
-    want = expected(ROWS, learned)
+    learn = F.col("doc_id").isin(*learned) if learned else F.lit(None).cast("boolean")
+    found = (score_texts(docs, learn, order) if order else score_texts(docs, learn)).collect()
+    want = expected(ROWS, learned, order or 3)
     assert len(found) == len(ROWS)
     for row in found:
         tokens, known, total, base, score = want[row.doc_id]
         assert (row.n_tokens, row.n_known, row.train_tokens) == (tokens, known, total)
-        assert row.base_score == pytest.approx(base) and row.score == pytest.approx(score)
+        assert row.base_score == pytest.approx(base, rel=1e-9) and row.score == pytest.approx(score, rel=1e-9)
 
 
 def test_many_shards_give_the_same_scores(spark, monkeypatch):
