@@ -16,8 +16,15 @@ DIMENSIONS = 4096
 SAMPLE_ROWS = 4000
 SAMPLE_SEED = 17
 CENTROIDS = 4
-#: A text is rejected when its cosine with every centroid is below this.
+#: A text is rejected when its cosine is below what all but this share of its language's own texts reach,
+#: times an allowance, since new texts lie a little further off than those learned from.
+RARE = 0.005
+ALLOWANCE = 0.9
+#: Texts of about the same size that it takes to learn that cosine, and the least cosine in any case.
+LEAST_ROWS = 100
 LEAST_COSINE = 0.05
+#: Size classes of texts, two for each doubling of the distinct n-grams.
+SIZES = 2 * DIMENSIONS.bit_length()
 UNKNOWN = "und"
 _STEPS = np.array([0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D], np.uint32)
 
@@ -38,17 +45,39 @@ def ngram_counts(text: str | None) -> np.ndarray:
 
 @dataclass
 class LanguageModel:
-    """Centroids (one unit row each), the language of each, and the weight of each dimension."""
+    """Centroids (one unit row each), the language of each, and the weight of each dimension.
+
+    ``least`` has the least cosine of each language's texts by size class.
+    """
 
     languages: list[str]
     centroids: np.ndarray
     weights: np.ndarray
+    least: dict[str, np.ndarray]
 
     def nearest(self, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Number of the nearest centroid and its cosine, for each row of counts."""
         cosines = unit(np.log1p(counts) * self.weights) @ self.centroids.T
         return cosines.argmax(1), np.clip(cosines.max(1), 0, 1)
 
+    def too_far(self, counts: np.ndarray, which: np.ndarray, cosines: np.ndarray) -> np.ndarray:
+        """Whether each row is further from its nearest centroid than texts of that language and size are."""
+        return cosines < np.array([self.least[self.languages[c]][size] for c, size in zip(which, size_classes(counts))])
+
+
+def size_classes(counts: np.ndarray) -> np.ndarray:
+    """Size class of each row. Distinct n-grams tell how much a text shows of its language; repeats add nothing."""
+    return (2 * np.log2(np.maximum((counts > 0).sum(1), 1))).astype(int)
+
+
+def least_cosines(cosines: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The cosine that nearly all texts of a size class reach; a class with few texts takes that of the smaller ones."""
+    least = np.full(SIZES, LEAST_COSINE)
+    for size in range(SIZES):
+        own = cosines[sizes == size]
+        least[size] = max(LEAST_COSINE, ALLOWANCE * np.quantile(own, RARE)) if len(own) >= LEAST_ROWS else least[max(0, size - 1)]
+    return least
+
 
 def unit(vectors: np.ndarray) -> np.ndarray:
     """Rows scaled to length 1; rows of zeros stay."""
@@ -73,11 +102,21 @@ def _pack(text: str) -> bytes:
     return zlib.compress(ngram_counts(text).astype(np.uint32).tobytes(), 1)
 
 
+def _opening(text: str) -> str:
+    """The first 8 to 512 characters of a text, the number picked by its content."""
+    return text[:8 << zlib.crc32(text.encode("utf-8", "replace")) % 7]
+
+
+def _unpack(blobs: list[bytes]) -> np.ndarray:
+    return np.array([np.frombuffer(zlib.decompress(blob), np.uint32) for blob in blobs], np.float64)
+
+
 def learn_languages(labelled: DataFrame) -> LanguageModel | None:
     """Learn from the ``text`` and ``lang`` of labelled rows; None when there are none.
 
     Rows with a null text or language are left out. About ``SAMPLE_ROWS`` rows at most are drawn, by
-    chance, evenly over the languages, so that rare ones are as well covered.
+    chance, evenly over the languages, so that rare ones are as well covered. How near a text must be
+    is learned from the same rows and from their openings, which stand for short texts.
     """
     labelled = labelled.select("text", "lang").where("text is not null and lang is not null")
     sizes = {row["lang"]: row["count"] for row in labelled.groupBy("lang").count().collect()}
@@ -85,30 +124,38 @@ def learn_languages(labelled: DataFrame) -> LanguageModel | None:
         return None
     shares = {lang: min(1.0, SAMPLE_ROWS / len(sizes) / count) for lang, count in sizes.items()}
     packed = F.pandas_udf(lambda texts: texts.map(_pack), "binary")
-    drawn = labelled.sampleBy("lang", shares, SAMPLE_SEED).select("lang", packed("text").alias("counts"))
-    rows = sorted((row["lang"], bytes(row["counts"])) for row in drawn.collect())
+    opened = F.pandas_udf(lambda texts: texts.map(lambda text: _pack(_opening(text))), "binary")
+    drawn = labelled.sampleBy("lang", shares, SAMPLE_SEED).select("lang", packed("text").alias("counts"), opened("text").alias("opening"))
+    rows = sorted((row["lang"], bytes(row["counts"]), bytes(row["opening"])) for row in drawn.collect())
     if not rows:
         return None
-    counts = np.array([np.frombuffer(zlib.decompress(blob), np.uint32) for _, blob in rows], np.float64)
+    counts = _unpack([blob for _, blob, _ in rows])
     weights = np.log((1 + len(rows)) / (1 + (counts > 0).sum(0))) + 0.1
-    vectors, langs = unit(np.log1p(counts) * weights), np.array([lang for lang, _ in rows], object)
+    vectors, langs = unit(np.log1p(counts) * weights), np.array([lang for lang, _, _ in rows], object)
     parts = {lang: clustered(vectors[langs == lang], CENTROIDS) for lang in sorted(set(langs))}
-    return LanguageModel([lang for lang, own in parts.items() for _ in own], np.concatenate(list(parts.values())), weights)
+    least = {}
+    for lang, own in parts.items():
+        openings = _unpack([blob for other, _, blob in rows if other == lang])
+        near = np.concatenate([vectors[langs == lang], unit(np.log1p(openings) * weights)]) @ own.T
+        least[lang] = least_cosines(near.max(1), np.concatenate([size_classes(counts[langs == lang]), size_classes(openings)]))
+    return LanguageModel([lang for lang, own in parts.items() for _ in own], np.concatenate(list(parts.values())), weights, least)
 
 
 def identify(text: Column, model: LanguageModel | None) -> Column:
-    """Struct of ``lang`` (nearest centroid), ``score`` (its cosine) and ``rejected`` (too far from all).
+    """Struct of ``lang`` (nearest centroid), ``score`` (its cosine) and ``rejected`` (too far from it).
 
     A text that is null or has no letter is ``und``, with score 0, and rejected; so is every text
     when nothing was learned.
     """
     def judge(texts: pd.Series) -> pd.DataFrame:
-        langs, scores = [], []
+        langs, scores, rejected = [], [], []
         for start in range(0, len(texts), 256):
-            which, cosines = model.nearest(np.array([ngram_counts(t) for t in texts[start:start + 256]]))
+            counts = np.array([ngram_counts(t) for t in texts[start:start + 256]])
+            which, cosines = model.nearest(counts)
             langs += [model.languages[c] for c in which]
             scores += cosines.tolist()
-        return pd.DataFrame({"lang": langs, "score": scores, "rejected": np.array(scores) < LEAST_COSINE})
+            rejected += model.too_far(counts, which, cosines).tolist()
+        return pd.DataFrame({"lang": langs, "score": scores, "rejected": rejected})
 
     nothing = F.struct(F.lit(UNKNOWN).alias("lang"), F.lit(0.0).alias("score"), F.lit(True).alias("rejected"))
     if model is None:

@@ -1,5 +1,6 @@
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from kraal.llm.language_id import identify, learn_languages
@@ -27,6 +28,17 @@ def test_held_out_texts_are_named_right(spark):
     assert all(0 <= score <= 1 and not rejected for _, score, rejected in got)
 
 
+@pytest.mark.parametrize("left_out", ["en", "de", "fr"])
+def test_a_language_never_learned_is_rejected(spark, left_out):
+    rows = [(lang, text) for lang in WORDS if lang != left_out for text in texts(lang, 300, 1)]
+    model = learn_languages(spark.createDataFrame(rows, "lang string, text string"))
+    fresh = [(text,) for lang in WORDS for text in texts(lang, 100, 2) if lang != left_out]
+    kept = found(spark.createDataFrame(fresh, "text string").coalesce(1), model)
+    assert sum(rejected for _, _, rejected in kept) <= 0.03 * len(fresh)
+    foreign = found(spark.createDataFrame([(text,) for text in texts(left_out, 100, 3)], "text string").coalesce(1), model)
+    assert sum(rejected for _, _, rejected in foreign) >= 90
+
+
 def test_odd_texts(spark):
     model = learn_languages(spark.createDataFrame([("en", t) for t in texts("en", 9, 1)], "lang string, text string"))
     docs = spark.createDataFrame([(None,), ("",), ("12 !? ²",), ("東京都千代田区",), ("the and " * 200_000,)], "text string").coalesce(1)
