@@ -19,9 +19,10 @@ CANDIDATE = rf"[A-Za-z0-9+/_=-]{{{WINDOW},}}"
 #: Character classes, narrowest first: (all characters of the candidate, entropy of a window in bits).
 #: Random strings reach about 3.4 bits for hexadecimal digits and 4.1 for letters and digits.
 CLASSES = ((r"^[0-9a-fA-F]+$", 3.0), (r"^[A-Z0-9]+$", 3.7), (r"^.+$", 3.8))
-#: Candidates that are no secrets: those of plain words and numbers only, UUIDs, and rulers or samples.
+#: Parts that are no secrets, with their lengths: UUIDs, and rulers or samples. What is beside them is judged by itself.
+ALLOWED = ((r"(?i)(?<![a-z0-9])[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}(?![a-z0-9])", 36), (r"(?i)example", 7), (r"(?i)0123456789|abcdefghij", 10))
+#: Candidates of plain words and numbers only are no secrets either.
 PLAIN_PART = r"(?<![A-Za-z0-9])(?:[A-Za-z][a-z]*|[A-Z]+|[0-9]+)(?![A-Za-z0-9])"
-ALLOWED = r"(?i)^[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}$|example|0123456789|abcdefghij"
 ENTROPY = "entropy"
 SPANS = "array<struct<start:int,rank:int,end:int,kind:string>>"
 
@@ -90,10 +91,10 @@ def _peak(candidate: Column, least: Column) -> Column:
 
 
 def _random(text: Column) -> Column:
-    """Spans of candidate strings that look random and are not on the allow-list."""
+    """Spans of candidate strings that look random and are more than plain words and numbers."""
     least = F.lit(CLASSES[-1][1])
     level = lambda hit: F.coalesce(*(F.when(hit.rlike(pattern), F.lit(bits)) for pattern, bits in CLASSES), least)
-    odd = F.filter(_matches(text, CANDIDATE), lambda m: ~_allowed(m["hit"]))
+    odd = F.filter(_matches(text, CANDIDATE), lambda m: F.regexp_replace(m["hit"], PLAIN_PART, "").rlike("[A-Za-z0-9]"))
     peaks = F.transform(odd, lambda m: F.struct(m["start"].alias("start"), _peak(m["hit"], level(m["hit"])).alias("peak")))
     spans = F.transform(F.filter(peaks, lambda p: p["peak"]["last"].isNotNull()), lambda p: F.struct(
         (p["start"] + p["peak"]["first"]).alias("start"), F.lit(len(FORMS)).alias("rank"),
@@ -101,9 +102,20 @@ def _random(text: Column) -> Column:
     return F.when(text.rlike(CANDIDATE), spans.cast(SPANS)).otherwise(_no_spans())
 
 
-def _allowed(candidate: Column) -> Column:
-    """Whether a candidate is on the allow-list."""
-    return candidate.rlike(ALLOWED) | ~F.regexp_replace(candidate, PLAIN_PART, "").rlike("[A-Za-z0-9]")
+def _unexplained(text: Column, known: Column) -> Column:
+    """The text with known spans and allowed parts blanked, so that all other characters keep their places."""
+    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
+
+    def step(state: Column, span: Column) -> Column:
+        first, end = F.greatest(state["at"], span["start"]), F.greatest(state["at"], span["end"])
+        return F.struct(end.alias("at"), F.concat(state["out"], F.substr(text, state["at"] + 1, first - state["at"]),
+                                                  F.repeat(F.lit(" "), end - first)).alias("out"))
+
+    rest = F.aggregate(F.array_sort(known), start, step, lambda state: F.concat(state["out"], F.substr(text, state["at"] + 1, F.length(text))))
+    rest = F.when(F.size(known) > 0, rest).otherwise(text)
+    for pattern, length in ALLOWED:
+        rest = F.regexp_replace(rest, pattern, " " * length)
+    return rest
 
 
 def known_secrets(text: Column) -> Column:
@@ -119,12 +131,14 @@ def known_secrets(text: Column) -> Column:
 def random_strings(text: Column, known: Column) -> Column:
     """Array of further spans, of kind ``entropy``: strings that look random by their entropy.
 
-    Candidates are runs of letters, digits and ``+/_=-``. A window slides over each and its Shannon
-    entropy is held against the level of the candidate's character class. Candidates on the allow-list
-    and spans that touch a known one are left out.
+    Known spans and parts on the allow-list are cut out first. Candidates are the remaining runs of
+    letters, digits and ``+/_=-``. A window slides over each, and its Shannon entropy is held against the
+    level of the candidate's character class.
     """
-    apart = lambda span: ~F.exists(known, lambda k: (k["start"] < span["end"]) & (span["start"] < k["end"]))
-    return F.filter(_random(F.coalesce(text, F.lit(""))), apart)
+    text = F.coalesce(text, F.lit(""))
+    # The one-element array holds the blanked text, so that it is worked out once.
+    found = F.element_at(F.transform(F.array(_unexplained(text, known)), _random), 1)
+    return F.when(text.rlike(CANDIDATE), found).otherwise(_no_spans())
 
 
 def labels(spans: Column) -> Column:

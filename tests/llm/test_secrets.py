@@ -44,6 +44,18 @@ def test_entropy_finds_random_strings_and_the_allow_list_holds(spark):
     assert all(more == "" for _, more, _ in found[30:])
 
 
+def test_secrets_beside_known_or_allowed_parts_are_found(spark):
+    draw = random.Random(5)
+    some = lambda chars, count: "".join(draw.choices(chars, k=count))
+    mixed, lower = string.ascii_letters + string.digits, string.ascii_lowercase + string.digits
+    for before, chars, count in ((KEY + "/", mixed, 40), ("example_key=", mixed, 40)):
+        made = [some(chars, count) for _ in range(50)]
+        found = scan(spark, [f"see {before}{secret} now" for secret in made])
+        assert sum("entropy:" in more for _, more, _ in found) >= 46, before
+        left = [len(text) - len("see  now") - len(before) for _, _, text in found if "[SECRET]" in text]
+        assert sorted(left)[len(left) // 2] <= len("[SECRET]"), before
+
+
 def test_masking_and_odd_texts(spark):
     found = scan(spark, [None, "", f"a {KEY} b token = {HEX}, {HEX}", "word " * 200_000 + KEY, "token=x " * 3000])
     assert found[0] == ("", "", None) and found[1] == ("", "", "")
