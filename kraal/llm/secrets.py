@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import string
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -16,9 +17,13 @@ FORMS = (
 #: Characters in the sliding window, which is also the least length of a candidate string.
 WINDOW = 20
 CANDIDATE = rf"[A-Za-z0-9+/_=-]{{{WINDOW},}}"
-#: Character classes, narrowest first: (all characters of the candidate, entropy of a window in bits).
-#: Random strings reach about 3.4 bits for hexadecimal digits and 4.1 for letters and digits.
-CLASSES = ((r"^[0-9a-fA-F]+$", 3.0), (r"^[A-Z0-9]+$", 3.7), (r"^.+$", 3.8))
+#: Character classes, narrowest first: (all characters of a window, its least entropy in bits).
+#: Random strings reach about 3.4 bits for hexadecimal digits, 3.8 for letters of one case with digits and 4.1 for all.
+CLASSES = (("0123456789abcdefABCDEF", 3.0), (string.digits + string.ascii_uppercase, 3.7), (string.digits + string.ascii_lowercase, 3.5))
+LEAST_BITS = 3.8
+#: For each ASCII character one number of four bytes: whether it is outside each class, and whether it is a digit.
+TRAITS = [sum((chr(code) not in chars) << 8 * place for place, (chars, _) in enumerate(CLASSES)) + (chr(code) in string.digits) * (1 << 24)
+          for code in range(128)]
 #: Parts that are no secrets, with their lengths: UUIDs, and rulers or samples. What is beside them is judged by itself.
 ALLOWED = ((r"(?i)(?<![a-z0-9])[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}(?![a-z0-9])", 36), (r"(?i)example", 7), (r"(?i)0123456789|abcdefghij", 10))
 #: Candidates of plain words and numbers only are no secrets either.
@@ -57,17 +62,30 @@ def _known(text: Column, rank: int) -> Column:
     return F.when(text.rlike(pattern), spans.cast(SPANS)).otherwise(_no_spans())
 
 
-def _peak(candidate: Column, least: Column) -> Column:
-    """First start and last end of the windows whose entropy reaches ``least`` bits; nulls if none does.
+def _least_bits(traits: Column) -> Column:
+    """Least entropy of a window by the sum of its characters' traits.
+
+    Digits alone count as a plain number, and lower-case letters alone as words; neither has a low level.
+    """
+    digits = F.shiftright(traits, 24)
+    outside = [F.shiftright(traits, 8 * place).bitwiseAND(255) for place in range(len(CLASSES))]
+    (_, by_hex), (_, by_upper), (_, by_lower) = CLASSES
+    return (F.when(digits == WINDOW, LEAST_BITS).when(outside[0] == 0, by_hex).when(outside[1] == 0, by_upper)
+            .when((outside[2] == 0) & (digits > 0), by_lower).otherwise(LEAST_BITS))
+
+
+def _peak(candidate: Column) -> Column:
+    """First start and last end of the windows whose entropy reaches the level of their class; nulls if none does.
 
     The fold keeps one count per ASCII character. Each step adds the character that enters the window
     and takes off the one that leaves, and changes the sum of n * log2(n) by just those two counts.
     """
     weights = F.array(*(F.lit(n * math.log2(n) if n else 0.0) for n in range(WINDOW + 2)))
+    table = F.array(*map(F.lit, TRAITS))
     codes = F.transform(F.split(candidate, ""), F.ascii)
     earlier = F.concat(F.array_repeat(F.lit(None).cast("int"), WINDOW), codes)
     moves = F.filter(F.arrays_zip(codes.alias("enters"), earlier.alias("leaves")), lambda move: move["enters"].isNotNull())
-    start = F.struct(F.array_repeat(F.lit(0), 128).alias("counts"), F.lit(0.0).alias("sum"), F.lit(0).alias("end"), least.alias("least"),
+    start = F.struct(F.array_repeat(F.lit(0), 128).alias("counts"), F.lit(0.0).alias("sum"), F.lit(0).alias("end"), F.lit(0).alias("traits"),
                      F.lit(None).cast("int").alias("first"), F.lit(None).cast("int").alias("last"))
 
     def counted(state: Column, move: Column) -> Column:
@@ -77,11 +95,12 @@ def _peak(candidate: Column, least: Column) -> Column:
         others = F.get(state["counts"], enters) - (leaves == enters).cast("int")
         counts = F.transform(state["counts"], lambda n, code: n + (code == enters).cast("int") - (code == leaves).cast("int"))
         return F.struct(counts.alias("counts"), (state["sum"] - lost + F.get(weights, others + 1) - F.get(weights, others)).alias("sum"),
-                        (state["end"] + 1).alias("end"), state["least"].alias("least"), state["first"].alias("first"), state["last"].alias("last"))
+                        (state["end"] + 1).alias("end"),
+                        (state["traits"] + F.get(table, enters) - F.coalesce(F.get(table, leaves), F.lit(0))).alias("traits"), state["first"].alias("first"), state["last"].alias("last"))
 
     def looked(state: Column) -> Column:
-        hot = (state["end"] >= WINDOW) & (math.log2(WINDOW) - state["sum"] / WINDOW >= state["least"])
-        return F.struct(state["counts"].alias("counts"), state["sum"].alias("sum"), state["end"].alias("end"), state["least"].alias("least"),
+        hot = (state["end"] >= WINDOW) & (math.log2(WINDOW) - state["sum"] / WINDOW >= _least_bits(state["traits"]))
+        return F.struct(state["counts"].alias("counts"), state["sum"].alias("sum"), state["end"].alias("end"), state["traits"].alias("traits"),
                         F.when(hot & state["first"].isNull(), state["end"] - WINDOW).otherwise(state["first"]).alias("first"),
                         F.when(hot, state["end"]).otherwise(state["last"]).alias("last"))
 
@@ -92,10 +111,8 @@ def _peak(candidate: Column, least: Column) -> Column:
 
 def _random(text: Column) -> Column:
     """Spans of candidate strings that look random and are more than plain words and numbers."""
-    least = F.lit(CLASSES[-1][1])
-    level = lambda hit: F.coalesce(*(F.when(hit.rlike(pattern), F.lit(bits)) for pattern, bits in CLASSES), least)
     odd = F.filter(_matches(text, CANDIDATE), lambda m: F.regexp_replace(m["hit"], PLAIN_PART, "").rlike("[A-Za-z0-9]"))
-    peaks = F.transform(odd, lambda m: F.struct(m["start"].alias("start"), _peak(m["hit"], level(m["hit"])).alias("peak")))
+    peaks = F.transform(odd, lambda m: F.struct(m["start"].alias("start"), _peak(m["hit"]).alias("peak")))
     spans = F.transform(F.filter(peaks, lambda p: p["peak"]["last"].isNotNull()), lambda p: F.struct(
         (p["start"] + p["peak"]["first"]).alias("start"), F.lit(len(FORMS)).alias("rank"),
         (p["start"] + p["peak"]["last"]).alias("end"), F.lit(ENTROPY).alias("kind")))
@@ -133,7 +150,7 @@ def random_strings(text: Column, known: Column) -> Column:
 
     Known spans and parts on the allow-list are cut out first. Candidates are the remaining runs of
     letters, digits and ``+/_=-``. A window slides over each, and its Shannon entropy is held against the
-    level of the candidate's character class.
+    level of the character class of that window, so that a prefix doesn't hide what follows it.
     """
     text = F.coalesce(text, F.lit(""))
     # The one-element array holds the blanked text, so that it is worked out once.

@@ -48,7 +48,8 @@ def test_secrets_beside_known_or_allowed_parts_are_found(spark):
     draw = random.Random(5)
     some = lambda chars, count: "".join(draw.choices(chars, k=count))
     mixed, lower = string.ascii_letters + string.digits, string.ascii_lowercase + string.digits
-    for before, chars, count in ((KEY + "/", mixed, 40), ("example_key=", mixed, 40)):
+    for before, chars, count in ((KEY + "/", mixed, 40), ("example_key=", mixed, 40), ("sig=", "0123456789ABCDEF", 40),
+                                 ("id=", "0123456789abcdef", 24), ("", lower, 20), ("", lower, 24)):
         made = [some(chars, count) for _ in range(50)]
         found = scan(spark, [f"see {before}{secret} now" for secret in made])
         assert sum("entropy:" in more for _, more, _ in found) >= 46, before
@@ -74,10 +75,10 @@ def test_window_entropy_equals_a_plain_count(spark):
     from collections import Counter
     from math import log2
 
-    from kraal.llm.secrets import CLASSES, WINDOW
+    from kraal.llm.secrets import LEAST_BITS, WINDOW
     draw = random.Random(9)
     texts = ["".join(draw.choices("abcdefghijKLMNOP123456"[:draw.randint(8, 22)], k=60)) + "z9" for _ in range(60)]
     for text, (_, more, _) in zip(texts, scan(spark, texts)):
         windows = [Counter(text[i:i + WINDOW]).values() for i in range(len(text) - WINDOW + 1)]
-        hot = [i for i, counts in enumerate(windows) if -sum(n / WINDOW * log2(n / WINDOW) for n in counts) >= CLASSES[2][1]]
+        hot = [i for i, counts in enumerate(windows) if -sum(n / WINDOW * log2(n / WINDOW) for n in counts) >= LEAST_BITS]
         assert more == (f"entropy:{hot[0]}:{hot[-1] + WINDOW}" if hot and "abcdefghij" not in text else "")
