@@ -26,6 +26,9 @@ LEVEL = 3
 EMPTY_MEMBER = gzip.compress(b"", mtime=0)
 MEMBER = b"\x1f\x8b\x08"
 SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
+#: Records that hold an HTTP message, whose body is the payload; of others the whole block is.
+HTTP_TYPES = ("response", "request", "revisit")
+DIGEST_BYTES = {"md5": 16, "sha1": 20, "sha256": 32, "sha512": 64}
 _NEXT = re.compile(rb"\x1f\x8b\x08|WARC/1\.[01]\r\n")
 _VERSION = re.compile(rb"WARC/1\.[01]\r\n")
 _END = b"\r\n\r\n"
@@ -74,6 +77,20 @@ def record_bytes(record_id: str, uri: str | None, payload: bytes, digest: str, r
     return b"WARC/1.1\r\n" + head.encode("utf-8", "replace") + b"\r\n" + block + _END
 
 
+def _digest(field: str) -> tuple[str | None, str]:
+    """Algorithm and lower-case hex value of a digest in base 32 or hex; other algorithms give None and the value as it is."""
+    name, _, value = field.rpartition(":")
+    algorithm = name.lower().replace("-", "") or "sha1"
+    if not value or algorithm not in DIGEST_BYTES:
+        return None, value
+    try:
+        size = DIGEST_BYTES[algorithm]
+        found = bytes.fromhex(value) if len(value) == 2 * size else base64.b32decode(value.upper() + "=" * (-len(value) % 8))
+    except ValueError:
+        raise Damaged("unreadable digest") from None
+    return algorithm, found.hex()
+
+
 def _record(data: bytes, start: int) -> tuple[Record, int]:
     """The uncompressed record at ``start`` and where it ends; raises Damaged if a check fails."""
     if not _VERSION.match(data, start):
@@ -85,65 +102,85 @@ def _record(data: bytes, start: int) -> tuple[Record, int]:
     end = head + 4 + int(fields["content-length"])
     if data[end:end + 4] != _END:
         raise Damaged("wrong length")
-    http, _, payload = data[head + 4:end].partition(_END)
-    kind, digest = fields.get("warc-type"), fields.get("warc-payload-digest", "")
-    try:
-        digest = base64.b32decode(digest.removeprefix("sha1:")).hex()
-    except ValueError:
-        raise Damaged("unreadable digest") from None
+    kind, http, payload = fields.get("warc-type"), b"", data[head + 4:end]
+    if kind in HTTP_TYPES and fields.get("content-type", "application/http").lower().startswith("application/http"):
+        http, _, payload = payload.partition(_END)
+    algorithm, digest = _digest(fields.get("warc-payload-digest", ""))
     size = len(payload)
     if kind == "revisit":
         length = _headers(http.split(b"\r\n")[1:]).get("content-length", "")
         size, payload = int(length) if length.isdecimal() else None, None
-    elif digest and hashlib.sha1(payload).hexdigest() != digest:
+    elif algorithm and "warc-segment-number" not in fields and hashlib.new(algorithm, payload).hexdigest() != digest:
         raise Damaged("wrong digest")
     bare = lambda name: fields[name].strip("<>") if name in fields else None
     return Record(kind, bare("warc-record-id"), bare("warc-refers-to"), fields.get("warc-target-uri"), digest or None, size, payload), end + 4
 
 
-def _member(data: bytes, start: int) -> tuple[list[Record], int]:
-    """The records of the compressed member at ``start`` and where it ends; raises Damaged if a check fails."""
-    reader, records, place, end, content = zlib.decompressobj(31), [], 0, start, bytearray()
-    try:
-        while not reader.eof and end < len(data):
+def _inflated(data: bytes, start: int) -> tuple[bytes, int, str | None]:
+    """What can be read of the compressed member at ``start``, where reading ended, and the damage there if any."""
+    reader, end, content = zlib.decompressobj(31), start, bytearray()
+    while not reader.eof and end < len(data):
+        before = reader.copy()
+        try:
             content += reader.decompress(data[end:end + CHUNK_BYTES])
-            end = min(len(data), end + CHUNK_BYTES) - len(reader.unused_data)
-    except zlib.error:
-        raise Damaged("broken compression") from None
-    if not reader.eof:
-        raise Damaged("cut off")
-    content = bytes(content)
+        except zlib.error:
+            # Byte by byte, all that comes before the broken place can still be had.
+            try:
+                for place in range(end, len(data)):
+                    content += before.decompress(data[place:place + 1])
+            except zlib.error:
+                return bytes(content), place, "broken compression"
+        end = min(len(data), end + CHUNK_BYTES) - len(reader.unused_data)
+    return bytes(content), end, None if reader.eof else "cut off"
+
+
+def _member(data: bytes, start: int) -> tuple[list[Record], int, str | None]:
+    """The records of the compressed member at ``start``, where reading ended, and the damage there if any.
+
+    After a bad record, reading goes on at the next valid one of the same member.
+    """
+    content, end, damage = _inflated(data, start)
+    records, place, bad = [], 0, False
     while place < len(content):
-        record, place = _record(content, place)
-        records.append(record)
-    return records, end
+        try:
+            record, place = _record(content, place)
+            records.append(record)
+            bad = False
+        except Damaged as reason:
+            following = _VERSION.search(content, place + 1)
+            # The last record of a broken member is cut short by that damage, which is reported once.
+            if not bad and (following or not damage):
+                records.append(Record(damage=str(reason)))
+            bad, place = True, following.start() if following else len(content)
+    return records, end, damage
 
 
 def salvage(data: bytes) -> Iterator[tuple[int, int, Record]]:
-    """All readable records of an archive, compressed by record or not, with their first and last byte.
+    """All readable records of an archive, compressed or not, with their first and last byte.
 
     Where a check fails, reading goes on at the next place that begins a valid member or record; the
-    bytes between come as one record with only ``damage`` set.
+    bytes between come as one record with only ``damage`` set. Records of a compressed member have the
+    place of the member. Those before a broken place in it are kept.
     """
-    def read(start: int) -> tuple[list[Record], int]:
+    def read(start: int) -> tuple[list[Record], int, str | None]:
         if data.startswith(MEMBER, start):
             return _member(data, start)
-        record, end = _record(data, start)
-        return [record], end
+        try:
+            record, end = _record(data, start)
+        except Damaged as damage:
+            return [], start, str(damage)
+        return [record], end, None
 
     start = 0
     while start < len(data):
-        try:
-            found, end = read(start)
-        except Damaged as damage:
-            end, found = len(data), [Record(damage=str(damage))]
-            for place in _NEXT.finditer(data, start + 1):
-                try:
-                    read(place.start())
-                except Damaged:
-                    continue
-                end = place.start()
-                break
+        found, end, damage = read(start)
+        if damage:
+            found, reached, end = [*found, Record(damage=damage)], max(end, start + 1) if found else start + 1, len(data)
+            for place in _NEXT.finditer(data, reached):
+                more, _, broken = read(place.start())
+                if not broken or any(record.damage is None for record in more):
+                    end = place.start()
+                    break
         for record in found:
             yield start, end, record
         start = end

@@ -1,7 +1,9 @@
+import base64
 import gzip
 import hashlib
+import random
 
-from kraal.llm.warc import page_number, page_urn, read_archives, record_bytes, salvage, write_archives
+from kraal.llm.warc import _END, page_number, page_urn, read_archives, record_bytes, salvage, write_archives
 from kraal.session import run_folder
 
 LONG = "é<p>" * 400
@@ -57,6 +59,28 @@ def test_damage_in_plain_archives():
     assert read(b"") == [] and read(b"\0" * 10) == [(0, 10, "no version line")]
 
 
+def test_whole_records_of_a_damaged_member_are_kept():
+    # Archives deliberately corrupted for this test.
+    parts = [made(n, random.Random(n).randbytes(30_000)) for n in range(5)]
+    names = list(map(page_urn, range(5)))
+    whole = gzip.compress(b"".join(parts), mtime=0)
+    assert [f[2] for f in read(whole)] == names
+    assert [f[2] for f in read(whole[:100_000])] == [*names[:3], "cut off"]
+    wrong = gzip.compress(b"".join([parts[0], parts[1][:-9] + b"?????" + _END, *parts[2:]]), mtime=0)
+    assert [f[2] for f in read(wrong)] == [names[0], "wrong digest", *names[2:]]
+
+
+def test_payload_and_digest_follow_the_record():
+    text = b"plain text"
+    sha256 = hashlib.sha256(text)
+    for digest, value in ((f"sha256:{sha256.hexdigest()}", sha256.hexdigest()), ("sha1:" + hashlib.sha1(text).hexdigest(), hashlib.sha1(text).hexdigest()),
+                          ("sha-256:" + base64.b32encode(sha256.digest()).decode(), sha256.hexdigest())):
+        for kind in ("conversion", "resource"):
+            head = f"WARC/1.0\r\nWARC-Type: {kind}\r\nWARC-Payload-Digest: {digest}\r\nContent-Length: {len(text)}\r\n\r\n"
+            (_, _, record), = salvage(head.encode() + text + _END)
+            assert (record.damage, record.payload, record.payload_digest) == (None, text, value)
+
+
 def test_no_pages(spark):
     folder = run_folder(spark, "archives")
     write_archives(spark.createDataFrame([], "page_id long, url string, html string"), folder)
