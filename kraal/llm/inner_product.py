@@ -85,7 +85,7 @@ def best(queries: np.ndarray, query_ids: np.ndarray, floor: np.ndarray, vectors:
             full = part[found[part, -1] >= 0]
             floor[full] = np.maximum(floor[full], scores[full, -1])
     query, place = np.nonzero((found >= 0) & (scores >= floor[:, None]))
-    return pd.DataFrame({"query_id": query_ids[query], "vec_id": ids[found[query, place]], "score": scores[query, place]})
+    return pd.DataFrame({"query": query, "query_id": query_ids[query], "vec_id": ids[found[query, place]], "score": scores[query, place]})
 
 
 def whole_vectors(vectors: DataFrame) -> DataFrame:
@@ -106,13 +106,14 @@ def top_products(queries: DataFrame, vectors: DataFrame, k: int = 5) -> DataFram
     Both tables have ``vec_id`` (whole number) and ``vector`` (array of whole doubles). Returns
     ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``; equal scores go to the smaller vec_id, and
     a query with fewer candidates has fewer rows. Only vectors of equal length are compared. Rows that
-    repeat an id are separate vectors, and a query never matches any row of its own id.
+    repeat an id are separate vectors, and a query never matches any row of its own id. A repeated
+    query counts once; an id with several different query vectors has a ranking for each.
 
     Queries go in blocks of fixed size, each one pass over the vectors in place. A first, cheap pass
     searches only the best leaf of each batch and gives every query a kth score that all batches then
     share as their starting bound.
     """
-    queries = stored(queries, "top_products")
+    queries = stored(queries.select("vec_id", "vector").distinct(), "top_products")
     total = queries.count()
     blocks = 1 + total // BLOCK_QUERIES
     numbered = queries.withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(blocks)))
@@ -120,12 +121,12 @@ def top_products(queries: DataFrame, vectors: DataFrame, k: int = 5) -> DataFram
     for block in range(blocks):
         rows = numbered.where(F.col("block") == block).select("vec_id", "vector").collect()
         groups = {}
-        for row in rows:
-            groups.setdefault(len(row["vector"]), []).append(row)
-        shared = {size: (np.array([r["vector"] for r in own]), np.array([r["vec_id"] for r in own])) for size, own in groups.items()}
+        for number, row in enumerate(rows):
+            groups.setdefault(len(row["vector"]), []).append((number, row))
+        shared = {size: (np.array([r["vector"] for _, r in own]), np.array([r["vec_id"] for _, r in own]), np.array([n for n, _ in own])) for size, own in groups.items()}
         first = _ranked(_search(vectors, shared, {}, k, True), k).where(F.col("rank") == k)
-        floors = {row["query_id"]: row["score"] for row in first.collect()}
-        results.append(_ranked(_search(vectors, shared, floors, k, False), k))
+        floors = {row["query"]: row["score"] for row in first.collect()}
+        results.append(_ranked(_search(vectors, shared, floors, k, False), k).drop("query"))
         if blocks > 1:
             results[-1] = stored(results[-1], "top_products")
     out = results[0]
@@ -135,23 +136,23 @@ def top_products(queries: DataFrame, vectors: DataFrame, k: int = 5) -> DataFram
 
 
 def _ranked(found: DataFrame, k: int) -> DataFrame:
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+    order = Window.partitionBy("query").orderBy(F.desc("score"), "vec_id")
+    return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query", "query_id", "rank", "vec_id", "score")
 
 
 def _search(vectors: DataFrame, queries: dict, floors: dict, k: int, first_leaf_only: bool) -> DataFrame:
-    """Each batch's candidates for a block of queries (vectors and ids by length)."""
+    """Each batch's candidates for a block of queries (vectors, ids and numbers by length)."""
     shared = vectors.sparkSession.sparkContext.broadcast((queries, floors))
 
     def search(batches):
         by_size, known = shared.value
-        bounds = {size: np.array([known.get(i, _NONE) for i in ids.tolist()], float) for size, (_, ids) in by_size.items()}
+        bounds = {size: np.array([known.get(i, _NONE) for i in numbers.tolist()], float) for size, (_, _, numbers) in by_size.items()}
         for batch in batches:
             sizes = batch["vector"].map(len).to_numpy()
             for size in set(sizes.tolist()) & set(by_size):
                 own = batch[sizes == size]
-                asked, ids = by_size[size]
+                asked, ids, numbers = by_size[size]
                 found = best(asked, ids, bounds[size], np.stack(own["vector"]), own["vec_id"].to_numpy(), k, first_leaf_only)
-                yield found
+                yield found.assign(query=numbers[found["query"]])
 
-    return vectors.select("vec_id", "vector").mapInPandas(search, "query_id long, vec_id long, score long")
+    return vectors.select("vec_id", "vector").mapInPandas(search, "query long, query_id long, vec_id long, score long")

@@ -27,6 +27,15 @@ def test_equals_brute_force_with_ties_and_copies(spark, monkeypatch, spread):
     assert found == brute([r for r in plain if r[0] % 25 == 0], plain, 5)
 
 
+def test_repeated_queries_count_once_and_each_vector_of_an_id_has_its_ranking(spark):
+    draw = np.random.default_rng(5)
+    rows = [(i, draw.integers(-99, 99, 4).astype(float).tolist()) for i in range(60)]
+    queries = [rows[0], rows[0], rows[1], (1, rows[2][1])]
+    frame = lambda some: spark.createDataFrame(some, "vec_id long, vector array<double>")
+    found = [tuple(r) for r in top_products(frame(queries), frame(rows)).collect()]
+    assert len(found) == 15 and set(found) == brute(queries, rows, 5)
+
+
 def test_odd_vectors_take_no_part(spark):
     rows = [(1, [1.0, 0.5]), (2, [0.5, -0.001]), (3, None), (4, [1.0, None]), (5, [float("nan"), 1.0]), (6, [float("inf"), 1.0]),
             (7, []), (8, [2.0]), (None, [1.0, 1.0]), (9, [3e9, 3e9]), (10, [3e9, 3e9])]
