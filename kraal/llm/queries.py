@@ -7,13 +7,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kraal.llm import (decontamination, inner_product, language_id, language_model, quality, secrets, simhash,
-                       tokenization, url_trust, warc)
+from kraal.llm import (decontamination, inner_product, language_id, language_model, packing, phrases, quality, secrets,
+                       simhash, tokenization, url_trust, warc)
 from kraal.llm.tables import fold
 from kraal.session import run_folder
 from kraal.sources.raw import read_table
 
 TOKEN_RANKS = "byte_bpe_50k.tiktoken"
+WORD_TOKENIZER = "word_bpe_49k.json"
 URL_RULES = [
     url_trust.Rule("block", "net"), url_trust.Rule("allow", "example.net", "/en/"),
     url_trust.Rule("block", "example.com", "/de/"), url_trust.Rule("allow", "org", "/fr/"),
@@ -104,3 +105,14 @@ def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Groups of documents with nearly the same words in the same order."""
     groups = simhash.near_duplicate_groups(read_table(spark, root, "documents"))
     return groups.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
+
+
+def packed_documents(spark: SparkSession, root: str) -> DataFrame:
+    """A place for each document's tokens in sequences of 2048, cut only where a document is longer."""
+    pieces = packing.token_pieces(read_table(spark, root, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], WORD_TOKENIZER))
+    return packing.pack(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")))
+
+
+def collocations(spark: SparkSession, root: str) -> DataFrame:
+    """The 2000 phrases of each language whose words belong together most."""
+    return phrases.collocations(read_table(spark, root, "documents"))
