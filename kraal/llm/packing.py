@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import re
+import string
 from collections.abc import Iterator
 from functools import lru_cache
 from pathlib import Path
@@ -19,50 +19,52 @@ from kraal.llm.tables import stored
 SEQUENCE_TOKENS = 2048
 #: Follows every text.
 END_ID = 0
-#: Characters of a text that are split into words at once, and pieces sent on at once.
-PART_CHARS = 1_000_000
+#: Bytes of a text that are split into words at once, and texts encoded at once.
+PART_BYTES = 1_000_000
 OUTPUT_ROWS = 256
 #: Words whose ids a Python process remembers, and the longest of them.
-KNOWN_WORDS, KNOWN_CHARS = 1_000_000, 64
-_MARKED_WORD = re.compile(r"[^\W\d_]+[.,]")
+KNOWN_WORDS, KNOWN_BYTES = 1_000_000, 64
+_SPACES = bytes.maketrans(b"\t\n\v\f\r", b"     ")
+_MARKS = string.punctuation.encode()
 _PIECES = "doc_id {}, piece int, start long, length long, ids binary"
 
 
 class WordEncoder:
     """Ids of whole texts, from remembered ids of their words.
 
-    The vocabulary drops white space and never joins characters across it, so a text's ids are those of
-    the stretches between its spaces. Ids are little-endian unsigned 32-bit numbers in a row.
+    The vocabulary drops white space, ignores case and never joins characters across white space or letters
+    with marks. So a text's ids are those of its words, and marks after a word have ids of their own.
+    Ids are little-endian unsigned 32-bit numbers in a row.
     """
 
     def __init__(self, tokenizer: str):
         self.tokenizer = Tokenizer.from_str(tokenizer)
         self.tokenizer.encode_special_tokens = True
-        self.known: dict[str, bytes] = {}
+        self.known: dict[bytes, bytes] = {b"": b""}
 
     def ids(self, text: str) -> bytes:
-        return b"".join(self._part(part) for part in self._parts(text))
-
-    def _parts(self, text: str) -> Iterator[str]:
-        start = 0
-        while len(text) - start > PART_CHARS and (end := text.find(" ", start + PART_CHARS)) >= 0:
-            yield text[start:end]
+        data, parts, start = text.encode("utf-8", "replace").lower().translate(_SPACES), [], 0
+        while start < len(data):
+            end = data.find(b" ", start + PART_BYTES) if len(data) - start > PART_BYTES else -1
+            end = len(data) if end < 0 else end
+            parts.append(self._part(data[start:end]))
             start = end
-        yield text[start:]
+        return b"".join(parts)
 
-    def _part(self, text: str) -> bytes:
+    def _part(self, data: bytes) -> bytes:
         if len(self.known) > KNOWN_WORDS:
-            self.known.clear()
-        return b"".join([ids if (ids := self.known.get(word)) is not None else self._new_word(word) for word in text.split(" ")])
-
-    def _new_word(self, word: str) -> bytes:
-        if word.isascii() and word.isalpha():
-            ids = np.array([token.id for token in self.tokenizer.model.tokenize(word.lower())], "<u4").tobytes()
-        elif _MARKED_WORD.fullmatch(word):
-            ids = self._part(word[:-1]) + self._part(word[-1])
+            self.known = {b"": b""}
+        known = self.known.get
+        return b"".join([ids if (ids := known(word)) is not None else self._new_word(word) for word in data.split(b" ")])
+
+    def _new_word(self, word: bytes) -> bytes:
+        if word.isalpha():
+            ids = np.array([token.id for token in self.tokenizer.model.tokenize(word.decode())], "<u4").tobytes()
+        elif (letters := word.rstrip(_MARKS)) != word and letters.decode().isalpha():
+            ids = self._part(letters) + self._part(word[len(letters):])
         else:
-            ids = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
-        if len(word) <= KNOWN_CHARS:
+            ids = np.array(self.tokenizer.encode(word.decode(), add_special_tokens=False).ids, "<u4").tobytes()
+        if len(word) <= KNOWN_BYTES:
             self.known[word] = ids
         return ids
 
