@@ -78,8 +78,9 @@ def refresh(spark: SparkSession, load_list: DataFrame, audit: DataFrame, sources
             path = table.write(load_dimension(typed, spec), batch_id)
         else:
             incoming = bronze.withColumn("date", F.timestamp_millis("date"))
-            delta = scd.merge_current(table.read_current(), incoming, run_ts, spec, reinsert=True, null_safe=True)
-            path = table.write(delta, batch_id)
+            touched = table.slices(incoming)
+            delta = scd.merge_current(table.read_current(touched), incoming, run_ts, spec, reinsert=True, null_safe=True)
+            path = table.write(delta, batch_id, touched)
             clean, quarantined = split_current(table.read_current(), spec)
             for side, rows in (("clean", clean), ("quarantined", quarantined)):
                 side_path = publish(rows, f"{warehouse}/silver/{spec.name}_{side}")

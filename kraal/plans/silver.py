@@ -13,6 +13,8 @@ from kraal.operators.current import latest_versions, null_key_rows
 from kraal.functions.typing import silver_column
 from kraal.operators.silver import as_of, labelled_current, load_dimension
 from kraal.plans.common import INCIDENT_COLUMNS_SQL, INCIDENT_LATEST_ORDER_SQL, raw
+from kraal.session import run_folder
+from kraal.sources.tables import publish, published
 from kraal.specs import DIM_DATE, DIM_RANGER, DIM_ZONE, FACT_INCIDENTS, FACT_PATROL, TableSpec
 
 # Instant of the point-in-time incident snapshot.
@@ -59,8 +61,15 @@ def history_growth_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def clean_current_rows(spark: SparkSession, root: str) -> DataFrame:
-    """Current incident rows labelled 'clean' or 'quarantined'."""
-    return labelled_current(scd2_complete_incidents(spark, root), FACT_INCIDENTS)
+    """Current incident rows, written to one table for reporting and one for review, and labelled by it.
+
+    Where a batch holds different rows for a key, the greatest counts: unlike a merge, this job never fails on them.
+    """
+    current = full_load_current(raw(spark, root, FACT_INCIDENTS.raw_table), FACT_INCIDENTS).withColumn("is_current", F.lit(True))
+    folder, labelled = run_folder(spark, "current_incidents"), labelled_current(current, FACT_INCIDENTS)
+    clean, quarantined = (published(spark, f"{folder}/{side}") for side in ("clean", "quarantined")
+                          if publish(labelled.where(F.col("side") == side), f"{folder}/{side}"))
+    return clean.unionByName(quarantined)
 
 
 def point_in_time_snapshot(spark: SparkSession, root: str, instant: dt.datetime = SNAPSHOT_AS_OF) -> DataFrame:
@@ -144,10 +153,16 @@ UNION ALL
 SELECT {INCIDENT_COLUMNS_SQL}, is_quarantined, true, min(t), min(t)
 FROM staged WHERE incident_id IS NULL GROUP BY ALL"""
 
+_LATEST_SQL = f"""
+SELECT {INCIDENT_COLUMNS_SQL}
+FROM (SELECT *, row_number() OVER (PARTITION BY incident_id ORDER BY {INCIDENT_LATEST_ORDER_SQL}) AS r
+      FROM typed WHERE incident_id IS NOT NULL) WHERE r = 1
+UNION ALL
+SELECT DISTINCT {INCIDENT_COLUMNS_SQL} FROM typed WHERE incident_id IS NULL"""
+
 CLEAN_CURRENT_ROWS_SQL = f"""
-WITH h AS ({SCD2_COMPLETE_INCIDENTS_SQL})
-SELECT {INCIDENT_COLUMNS_SQL}, CASE WHEN is_quarantined THEN 'quarantined' ELSE 'clean' END AS side
-FROM h WHERE is_current"""
+WITH {_STAGED_INCIDENTS_SQL}, typed AS (SELECT *, t AS landed_at FROM staged)
+SELECT *, CASE WHEN incident_id IS NULL OR date_id IS NULL THEN 'quarantined' ELSE 'clean' END AS side FROM ({_LATEST_SQL})"""
 
 POINT_IN_TIME_SNAPSHOT_SQL = f"""
 WITH b AS (SELECT * FROM incident_batches WHERE landed_at <= TIMESTAMPTZ '2024-01-01 00:00:00+00'),
@@ -155,11 +170,7 @@ typed AS (
   SELECT CAST(incident_id AS BIGINT) AS incident_id, CAST(date_id AS BIGINT) AS date_id,
          epoch_ms(date) AS date, CAST(zone_id AS BIGINT) AS zone_id, incident_type,
          CAST(animals_involved AS BIGINT) AS animals_involved, outcome, animals, landed_at, batch_id FROM b)
-SELECT {INCIDENT_COLUMNS_SQL}
-FROM (SELECT *, row_number() OVER (PARTITION BY incident_id ORDER BY {INCIDENT_LATEST_ORDER_SQL}) AS r
-      FROM typed WHERE incident_id IS NOT NULL) WHERE r = 1
-UNION ALL
-SELECT DISTINCT {INCIDENT_COLUMNS_SQL} FROM typed WHERE incident_id IS NULL"""
+{_LATEST_SQL}"""
 
 
 def calendar_dimension(spark: SparkSession, root: str) -> DataFrame:

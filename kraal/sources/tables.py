@@ -12,7 +12,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
@@ -37,6 +37,10 @@ def read_existing(spark: SparkSession, path: str, schema: T.StructType) -> DataF
         return None
 
 
+def _new_run_id() -> str:
+    return f"{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
+
+
 class RunTable:
     """A table written in full by each run, with readers pinned to the last successful run."""
 
@@ -78,9 +82,13 @@ class RunTable:
             return self.spark.createDataFrame([], self.schema)
         return self.spark.read.parquet(run["path"])
 
+    def sql(self) -> str:
+        """SQL that returns the rows as of now, whatever later runs write."""
+        return f"SELECT * FROM parquet.`{self.latest()['path']}`"
+
     def write(self, df: DataFrame, batch_id: int | None = None) -> str:
         """Write ``df`` as a new run, then mark it successful. Returns the run folder."""
-        run_id = f"{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
+        run_id = _new_run_id()
         path = f"{self.base}/runs/{run_id}"
         counted = Observation(f"rows_{run_id}")
         df.observe(counted, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(path)
@@ -91,8 +99,10 @@ class RunTable:
 
     def _log(self, run_id, path, status, batch_id, rows):
         now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        entry = self.spark.createDataFrame([(run_id, path, status, batch_id, rows, now)], RUN_LOG_SCHEMA)
-        entry.coalesce(1).write.mode("append").parquet(self.log_path)
+        batches = batch_id if isinstance(batch_id, list) else [batch_id]
+        # Batches of one run keep their order in the log.
+        entries = [(run_id, path, status, batch, rows, now + dt.timedelta(microseconds=place)) for place, batch in enumerate(batches)]
+        self.spark.createDataFrame(entries, RUN_LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self.log_path)
 
 
 def ensure_table(spark: SparkSession, name: str, schema: T.StructType, location: str | None = None) -> None:
@@ -132,60 +142,180 @@ def published(spark: SparkSession, path: str) -> DataFrame:
     return RunTable(spark, path).read()
 
 
+PARTS_SCHEMA = T.StructType([
+    T.StructField("run_id", T.StringType()),
+    T.StructField("is_current", T.BooleanType()),
+    T.StructField("slice", T.LongType()),
+    T.StructField("rows", T.LongType()),
+    T.StructField("whole", T.BooleanType()),
+])
+#: Keys that share their upper bits lie in one slice: 2 to this power.
+SLICE_BITS = 20
+
+
 class HistoryTable(RunTable):
-    """Type 2 history stored as run folders that hold only what a run changes.
-
-    Each run writes ``runs/run=<id>/is_current=true`` (the full set of current
-    rows after the run) and ``runs/run=<id>/is_current=false`` (rows expired by
-    that run only). Expired rows never change again, so the history is the
-    latest successful run's current rows plus the expired rows of every
-    successful run: a daily merge rewrites the current rows, not every version
-    ever stored.
+    """Keyed rows of which a run rewrites only the slices that it touches.
+
+    A slice is a range of keys; rows without a key have one of their own. Each run writes
+    ``runs/run=<id>/is_current=<true or false>/slice=<n>``: the current rows of the slices that it touched, in
+    full, and the rows that it expired. Expired rows never change again, so the table is the latest run of
+    each slice's current rows plus the expired rows of every run. A small table of parts says which run
+    wrote which slice; a run counts only once the run log marks it successful. Tables without a column
+    ``is_current`` have current rows only. The first column is the key, a whole number.
     """
 
+    def __init__(self, spark: SparkSession, base: str, schema: T.StructType, slice_bits: int = SLICE_BITS):
+        super().__init__(spark, base, schema)
+        self.key, self.slice_bits = schema.names[0], slice_bits
+        self._known: _Parts | None = None
+        self._written: set[str] = set()
+
     @property
     def runs_path(self) -> str:
         return f"{self.base}/runs"
 
+    @property
+    def parts_path(self) -> str:
+        return f"{self.base}/_parts"
+
+    def slices(self, rows: DataFrame) -> set[int | None]:
+        """Slices that hold the keys of some rows."""
+        return {row[0] for row in rows.select(self._slice()).distinct().collect()}
+
+    def _slice(self) -> Column:
+        return F.shiftright(F.col(self.key).cast("bigint"), self.slice_bits)
+
+    def _parts(self) -> _Parts:
+        """What successful runs have written; remembered, so that a series of merges reads the logs once."""
+        if self._known is None:
+            order = self.runs().where(F.col("status") == "SUCCESS").orderBy("written_at", "run_id").collect()
+            parts: dict[str, list] = {run["run_id"]: [] for run in order}
+            stored = read_existing(self.spark, self.parts_path, PARTS_SCHEMA)
+            for part in stored.collect() if stored else []:
+                if part["run_id"] in parts:
+                    parts[part["run_id"]].append(part)
+            self._known = _Parts({run["batch_id"] for run in order})
+            for run_id, own in parts.items():
+                self._known.add(run_id, own)
+        return self._known
+
+    def merged_batches(self) -> set[int]:
+        return self._parts().batches
+
     def read(self) -> DataFrame:
-        done = [r["run_id"] for r in self.runs().where(F.col("status") == "SUCCESS").select("run_id").collect()]
-        latest = self.latest()
-        if latest is None:
-            if self.schema is None:
-                raise FileNotFoundError(f"no successful run under {self.base}")
-            return self.spark.createDataFrame([], self.schema)
-        stored = self._stored()
-        keep = ((F.col("run") == latest["run_id"]) & F.col("is_current")) | \
-               (F.col("run").isin(done) & ~F.col("is_current"))
-        columns = [f.name for f in self.schema.fields] if self.schema else [c for c in stored.columns if c != "run"]
-        return stored.where(keep).select(*columns)
-
-    def _stored(self) -> DataFrame:
-        # Both partition values are predicates on folders, so runs are pruned. With a known schema the
-        # history can be read even while all its runs are empty.
-        reader = self.spark.read
-        if self.schema:
-            reader = reader.schema(T.StructType([*self.schema.fields, T.StructField("run", T.StringType())]))
-        stored = reader.parquet(self.runs_path)
-        return stored.withColumn("is_current", F.col("is_current").cast("boolean"))
-
-    def read_current(self) -> DataFrame:
-        """Current rows of the latest successful run only: the input of the next merge."""
-        latest = self.latest()
-        if latest is None:
-            return self.read()
-        columns = [f.name for f in self.schema.fields] if self.schema else None
-        current = self._stored().where((F.col("run") == latest["run_id"]) & F.col("is_current"))
-        return current.select(*columns) if columns else current.drop("run")
+        """All rows as of the latest successful run, by whichever writer."""
+        self._known = None
+        return self._scan(self._parts().folders())
 
-    def write(self, df: DataFrame, batch_id: int | None = None) -> str:
-        """Write one run: the current rows after it and the rows it expired (``is_current`` false)."""
-        run_id = f"{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
+    def read_current(self, slices: set[int | None] | None = None) -> DataFrame:
+        """Current rows, of the given slices only if there are any: the input of the next merge."""
+        current = self._parts().current
+        return self._scan([_folder(run, True, part) for part, run in current.items() if slices is None or part in slices])
+
+    def _scan(self, folders: list[str]) -> DataFrame:
+        if not folders:
+            return self.spark.createDataFrame([], self.schema)
+        reader = self.spark.read.schema(self.schema).option("basePath", self.runs_path)
+        return reader.parquet(*(f"{self.runs_path}/{folder}" for folder in folders)).select(*self.schema.names)
+
+    def sql(self) -> str:
+        """SQL that returns the rows as of now, whatever later runs write."""
+        columns = ", ".join(f"CAST(`{f.name}` AS {f.dataType.simpleString()}) AS `{f.name}`" for f in self.schema)
+        folders = self._parts().folders()
+        if not folders:
+            return f"SELECT {', '.join(f'CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`' for f in self.schema)} WHERE false"
+        names = ", ".join(f"'{folder}'" for folder in folders)
+        place = f"concat('run=', run, '/is_current=', is_current, '/slice=', coalesce(CAST(slice AS STRING), '{_NO_VALUE}'))"
+        return f"SELECT {columns} FROM parquet.`{self.runs_path}` WHERE {place} IN ({names})"
+
+    def write(self, df: DataFrame, batch_id: int | list[int] | None = None, slices: set[int | None] | None = None) -> str:
+        """Write one run: the current rows of ``slices`` after it (of all slices, if not given) and the rows it expired.
+
+        Several batches that were merged together are marked as done together.
+        """
+        return self._store(df, batch_id, set(self._parts().current) if slices is None else slices, False)
+
+    def _store(self, df: DataFrame, batch_id: int | list[int] | None, replaced: set[int | None], whole: bool) -> str:
+        known, run_id = self._parts(), _new_run_id()
         path = f"{self.runs_path}/run={run_id}"
-        counted = Observation(f"rows_{run_id}")
-        (df.observe(counted, F.count(F.lit(1)).alias("rows"))
-         .write.mode("errorifexists").partitionBy("is_current").parquet(path))
-        self._log(run_id, path, "SUCCESS", batch_id, int(counted.get["rows"]))
+        sided = df if "is_current" in df.columns else df.withColumn("is_current", F.lit(True))
+        (sided.withColumn("slice", self._slice()).hint("rebalance", "is_current", "slice")
+         .write.mode("errorifexists").partitionBy("is_current", "slice").parquet(path))
+        partitions = T.StructType([f for f in PARTS_SCHEMA if f.name in ("is_current", "slice")])
+        counts = self.spark.read.schema(partitions).parquet(path).groupBy("is_current", "slice").count().collect()
+        parts = [(run_id, row["is_current"], row["slice"], row["count"], whole) for row in counts]
+        emptied = replaced - {row["slice"] for row in counts if row["is_current"]}
+        parts += [(run_id, True, part, 0, whole) for part in emptied]
+        stored = self.spark.createDataFrame(parts, PARTS_SCHEMA)
+        stored.coalesce(1).write.mode("append").parquet(self.parts_path)
+        self._log(run_id, path, "SUCCESS", batch_id, sum(row["count"] for row in counts))
+        known.batches.update(batch_id if isinstance(batch_id, list) else [batch_id])
+        known.add(run_id, [dict(zip(PARTS_SCHEMA.names, part)) for part in parts])
+        self._written.add(run_id)
         if hasattr(self, "_latest"):
             del self._latest
         return path
+
+    def compact(self) -> None:
+        """Fold the parts of all runs into one run, one file set for each slice.
+
+        The new run stands beside the others until the run log names it; from then on readers use it alone. A
+        compaction that stops before that changes nothing. ``remove_replaced`` frees the space.
+        """
+        rows = self.read()
+        self._store(rows, self.last_batch(), set(), True)
+
+    def remove_replaced(self) -> int:
+        """Delete the runs that this object wrote and no reader needs any more; returns their number.
+
+        Call it when no query that was started before the last compaction is still running.
+        """
+        unused = self._written - self._parts().runs()
+        for run_id in unused:
+            path = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.runs_path}/run={run_id}")
+            path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
+        self._written -= unused
+        return len(unused)
+
+
+#: Folder name of a partition without a value.
+_NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
+
+
+def _folder(run_id: str, is_current: bool, part: int | None) -> str:
+    return f"run={run_id}/is_current={str(is_current).lower()}/slice={_NO_VALUE if part is None else part}"
+
+
+class _Parts:
+    """Which run holds the current rows of each slice, and which parts hold expired rows."""
+
+    def __init__(self, batches: set[int | None]):
+        self.batches, self.current, self.expired = batches, {}, []
+
+    def add(self, run_id: str, parts: list) -> None:
+        if any(part["whole"] for part in parts):
+            self.current, self.expired = {}, []
+        for part in parts:
+            if not part["is_current"]:
+                self.expired.append((run_id, part["slice"]))
+            elif part["rows"]:
+                self.current[part["slice"]] = run_id
+            else:
+                self.current.pop(part["slice"], None)
+
+    def folders(self) -> list[str]:
+        return [_folder(run, True, part) for part, run in self.current.items()] + [_folder(run, False, part) for run, part in self.expired]
+
+    def runs(self) -> set[str]:
+        return {*self.current.values(), *(run for run, _ in self.expired)}
+
+
+def publish_names(spark: SparkSession, dataset: str, tables: dict[str, RunTable], location: str) -> None:
+    """Make each table readable in SQL as ``dataset.name``, showing its latest successful run.
+
+    A name is switched in one step and keeps its rows until it is published again, so call this once a
+    refresh has succeeded. ``location`` is a folder for the dataset's own files, of which there are none.
+    """
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{dataset}` LOCATION '{location}'")
+    for name, table in tables.items():
+        spark.sql(f"CREATE OR REPLACE VIEW `{dataset}`.`{name}` AS {table.sql()}")
