@@ -2,121 +2,145 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kraal.llm.tables import stored
 from kraal.llm.text import mixed, word_hashes, words
 
-#: Word offsets that a seed compares. Whichever 3 words of any 15 are replaced, one seed still fits.
-MASKS = ((0, 1, 2, 3, 4), (0, 1, 2, 4, 5))
 #: A passage leaks if, of this many words in a row, at least the share below is the same.
 PASSAGE_WORDS = 15
 LEAST_SAME = 0.8
-#: Benchmark words held by a task at once; a larger benchmark takes more passes.
-BLOCK_WORDS = 1 << 18
-_TABLE_BITS = 22
+#: Items with fewer words must occur unchanged.
+TOLERANT_WORDS = 6
+#: Word offsets that a seed compares. The first two are for whole passages: whichever 3 words of any 15 are
+#: replaced, one of them still fits somewhere. The third does so for shorter items, the last two for the shortest.
+MASKS = ((0, 1, 2, 3, 4), (0, 1, 2, 4, 5), (0, 1, 2), (0, 1), (0,))
+#: Places of the filter that keeps seeds which no benchmark item has from travelling, and places per seed.
+FILTER_BITS = 23
+FILTER_PLACES = 4
 LEAKS = "array<struct<item_id:bigint,start:int,words:int,same:int>>"
 
 
-def seeds(hashes: np.ndarray) -> Iterator[np.ndarray]:
-    """For each mask, the key of the seed that starts at each word."""
-    for number, mask in enumerate(MASKS):
-        count = max(0, len(hashes) - mask[-1])
-        key = np.full(count, number, np.uint64)
-        for offset in mask:
-            key = key * np.uint64(0x9E3779B97F4A7C15) + hashes[offset:offset + count]
-        yield mixed(key)
-
-
-class Passages:
-    """A block of benchmark items, indexed by their seeds."""
-
-    def __init__(self, items: list[tuple[int, np.ndarray]]):
-        self.items = items
-        found = [(key, np.full(len(key), item), np.arange(len(key)))
-                 for item, (_, hashes) in enumerate(items) for key in seeds(hashes)]
-        keys, item, place = (np.concatenate(part) for part in zip(*found))
-        order = np.argsort(keys, kind="stable")
-        self.keys, self.item, self.place = keys[order], item[order], place[order]
-        self.table = np.zeros(1 << _TABLE_BITS, bool)
-        self.table[keys >> np.uint64(64 - _TABLE_BITS)] = True
-
-    def leaks(self, text: str) -> list[tuple[int, int, int, int]]:
-        """Leaked items as (item_id, first word in the text, words compared, words equal), the best place of each."""
-        hashes, places = word_hashes(words(text)), set()
-        for key in seeds(hashes):
-            hits = np.flatnonzero(self.table[key >> np.uint64(64 - _TABLE_BITS)])
-            first, end = (np.searchsorted(self.keys, key[hits], side) for side in ("left", "right"))
-            for hit, low, high in zip(hits[end > first], first[end > first], end[end > first]):
-                places.update(zip(self.item[low:high].tolist(), (hit - self.place[low:high]).tolist()))
-        best = {}
-        for item, shift in places:
-            if (leak := self._verified(hashes, item, shift)) and leak[3] > best.get(item, leak[:3] + (0,))[3]:
-                best[item] = leak
-        return [best[item] for item in sorted(best)]
-
-    def _verified(self, hashes: np.ndarray, item: int, shift: int) -> tuple[int, int, int, int] | None:
-        """Compare an item word by word with the text from word ``shift`` on."""
-        item_id, passage = self.items[item]
-        start, end = max(0, shift), min(len(hashes), shift + len(passage))
-        same = hashes[start:end] == passage[start - shift:end - shift]
-        window = min(PASSAGE_WORDS, len(passage))
-        if len(same) < window:
-            return None
-        least = window if window < PASSAGE_WORDS else int(np.ceil(LEAST_SAME * window))
-        fits = np.flatnonzero(np.convolve(same, np.ones(window, int), "valid") >= least)
-        if not len(fits):
-            return None
-        equal = fits[0] + np.flatnonzero(same[fits[0]:fits[-1] + window])
-        return item_id, start + int(equal[0]), int(equal[-1] - equal[0]) + 1, len(equal)
-
-
-def blocks(benchmark: DataFrame) -> Iterator[Passages]:
-    """The benchmark's items in blocks of about ``BLOCK_WORDS`` words."""
-    items, held = [], 0
-    for row in benchmark.select("item_id", "text").where("text is not null").toLocalIterator():
-        hashes = word_hashes(words(row["text"]))
-        if len(hashes) > MASKS[-1][-1]:
-            items.append((row["item_id"], hashes))
-            held += len(hashes)
-        if held >= BLOCK_WORDS:
-            yield Passages(items)
-            items, held = [], 0
-    if items:
-        yield Passages(items)
+def masks_for(length: int) -> tuple[int, ...]:
+    """Numbers of the masks that find an item of so many words."""
+    return (0, 1) if length >= PASSAGE_WORDS else (2,) if length > 2 else (3,) if length == 2 else (4,)
 
 
-def mark_leaks(docs: DataFrame, benchmark: DataFrame, column: str = "leaks") -> DataFrame:
-    """Add an array of the benchmark passages that each document's ``text`` holds.
+def seeds(hashes: np.ndarray, number: int) -> np.ndarray:
+    """The key of a mask's seed at each word."""
+    mask = MASKS[number]
+    count = max(0, len(hashes) - mask[-1])
+    key = np.full(count, number, np.uint64)
+    for offset in mask:
+        key = key * np.uint64(0x9E3779B97F4A7C15) + hashes[offset:offset + count]
+    return mixed(key)
 
-    Seeds find the places where a text and an item may overlap; there the words are compared one by
-    one. A passage leaks if ``PASSAGE_WORDS`` words in a row are at least ``LEAST_SAME`` equal, ignoring
-    the case of A-Z. A shorter item must occur whole and unchanged, and items of fewer than six words
-    never count, being too common. Each entry has the ``item_id``, the number of the first word in the
-    text, and the number of words compared and equal. A null or empty text has none, nor does any text
-    when the benchmark is empty; repeated items are each reported.
 
-    A task holds one block of the benchmark at a time. For each further block the documents are stored
-    and read again, so any size of benchmark is compared whole.
+def leak(text: np.ndarray, passage: np.ndarray, shifts: np.ndarray) -> tuple[int, int, int] | None:
+    """The best place of an item in a text, as (first word, words compared, words equal).
+
+    Compares their word hashes one by one, with the item laid on the text from each of ``shifts`` on.
     """
-    marked = docs.withColumn(column, F.array().cast(LEAKS))
-    for number, block in enumerate(blocks(benchmark)):
-        marked = stored(marked, "decontamination") if number else marked
-        shared = docs.sparkSession.sparkContext.broadcast(block)
-        marked = marked.withColumn(column, F.concat(column, _finder(shared)(F.coalesce("text", F.lit("")))))
-    return marked
+    window = min(PASSAGE_WORDS, len(passage))
+    least = window if window < TOLERANT_WORDS else int(np.ceil(LEAST_SAME * window))
+    best = None
+    for shift in np.unique(shifts).tolist():
+        start, end = max(0, shift), min(len(text), shift + len(passage))
+        if end - start < window:
+            continue
+        same = text[start:end] == passage[start - shift:end - shift]
+        fits = np.flatnonzero(np.convolve(same, np.ones(window, int), "valid") >= least)
+        if len(fits):
+            equal = fits[0] + np.flatnonzero(same[fits[0]:fits[-1] + window])
+            if best is None or len(equal) > best[2]:
+                best = start + int(equal[0]), int(equal[-1] - equal[0]) + 1, len(equal)
+    return best
+
+
+def _places(keys: np.ndarray) -> Iterator[np.ndarray]:
+    """The filter places of seeds, one array after another."""
+    for turn in range(FILTER_PLACES):
+        yield (mixed(keys + np.uint64(turn)) >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
+
 
+def item_seeds(items: DataFrame) -> DataFrame:
+    """``seed``, ``mask``, ``item`` and ``at``, its first word, for all seeds of the items' ``hashes``."""
+    def found(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for item, blob in zip(batch["item"], batch["hashes"]):
+                hashes = np.frombuffer(blob, np.uint64)
+                for mask in masks_for(len(hashes)):
+                    keys = seeds(hashes, mask)
+                    yield pd.DataFrame({"seed": keys.view(np.int64), "mask": mask, "item": item, "at": np.arange(len(keys))})
 
-def _finder(shared: Broadcast) -> Callable[[Column], Column]:
-    """A function of a text column that lists the leaks from one block of passages."""
-    def found(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda text: [dict(zip(("item_id", "start", "words", "same"), leak))
-                                       for leak in shared.value.leaks(text)])
+    return items.select("item", "hashes").mapInPandas(found, "seed long, mask int, item long, at int")
 
-    return F.pandas_udf(found, LEAKS).asNondeterministic()
+
+def _filter(known: DataFrame) -> Broadcast:
+    """The masks in use and a filter of fixed size that all given seeds pass, with few others."""
+    places = F.pandas_udf(lambda keys: pd.Series(list(np.stack(list(_places(keys.to_numpy().view(np.uint64))), 1))), "array<int>")
+    table = np.zeros(1 << FILTER_BITS, bool)
+    table[known.select(F.explode(places("seed")).alias("place")).distinct().toPandas()["place"].to_numpy(np.int64)] = True
+    masks = sorted(row["mask"] for row in known.select("mask").distinct().collect())
+    return known.sparkSession.sparkContext.broadcast((masks, table))
+
+
+def mark_leaks(docs: DataFrame, benchmark: DataFrame, column: str = "leaks") -> DataFrame:
+    """Add an array of the benchmark passages that each document's ``text`` holds; a column of that name is replaced.
+
+    A passage leaks if ``PASSAGE_WORDS`` words in a row are at least ``LEAST_SAME`` equal, ignoring the case of A-Z. Of
+    a shorter item the same share of all its words must be equal, and one of fewer than ``TOLERANT_WORDS`` words
+    must occur unchanged. Each entry has the ``item_id``, the number of the first word in the text, and
+    the number of words compared and equal. A null or empty text has none, nor does any text when the
+    benchmark is empty; repeated documents are each marked, and repeated items each reported.
+
+    Seeds of both tables are joined on their hash, which gives the places where a text and an item may
+    overlap; there the words are compared one by one. A filter of fixed size first drops the seeds
+    that no item has; for a very large benchmark more of them travel, with the same result.
+    """
+    hashed = F.pandas_udf(lambda texts: texts.map(lambda text: word_hashes(words(text)).tobytes()), "binary")
+    items = stored(benchmark.where("text is not null").select(F.monotonically_increasing_id().alias("item"), F.col("item_id").cast("long").alias("item_id"), hashed("text").alias("hashes"))
+                   .where("length(hashes) > 0"), "decontamination")
+    known = stored(item_seeds(items), "decontamination")
+    shared = _filter(known)
+
+    def hits(texts: pd.Series) -> pd.Series:
+        masks, table = shared.value
+
+        def found(text: str) -> list[dict]:
+            hashes, out = word_hashes(words(text)) if masks else None, []
+            for mask in masks:
+                keys = seeds(hashes, mask)
+                at = np.arange(len(keys))
+                for turn in range(FILTER_PLACES):
+                    at = at[table[(mixed(keys[at] + np.uint64(turn)) >> np.uint64(64 - FILTER_BITS)).astype(np.int64)]]
+                out += [{"seed": seed, "place": place} for seed, place in zip(keys[at].view(np.int64).tolist(), at.tolist())]
+            return out
+
+        return texts.map(found)
+
+    searched = F.pandas_udf(hits, "array<struct<seed:long,place:int>>").asNondeterministic()
+    rows = stored(docs.drop(column).select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("number"), searched(F.coalesce("text", F.lit(""))).alias("hits")), "decontamination")
+    suspects = rows.where(F.size("hits") > 0)
+    pairs = (suspects.select("number", F.explode("hits").alias("hit")).select("number", "hit.*").join(known, "seed")
+             .groupBy("number", "item").agg(F.collect_set(F.col("place") - F.col("at")).alias("shifts")))
+
+    def compared(texts: pd.Series, passages: pd.Series, shifts: pd.Series) -> pd.DataFrame:
+        found = [leak(word_hashes(words(text)), np.frombuffer(passage, np.uint64), places) for text, passage, places in zip(texts, passages, shifts)]
+        return pd.DataFrame([row or (None, None, None) for row in found], columns=["start", "words", "same"]).astype("Int32")
+
+    verified = F.pandas_udf(compared, "start int, words int, same int").asNondeterministic()
+    leaks = (pairs.join(items, "item").join(suspects.select("number", "doc.text"), "number")
+             .select("number", "item", "item_id", verified("text", "hashes", "shifts").alias("leak")).where("leak.same is not null")
+             .groupBy("number").agg(F.array_sort(F.collect_list(F.struct("item", "item_id", "leak"))).alias("found"))
+             .select("number", F.transform("found", lambda row: F.struct(row["item_id"].alias("item_id"), row["leak"]["start"].alias("start"),
+                                                                         row["leak"]["words"].alias("words"), row["leak"]["same"].alias("same"))).alias("found")))
+    none = F.array().cast(LEAKS)
+    marked = suspects.join(leaks, "number", "left").select("doc.*", F.coalesce(F.col("found").cast(LEAKS), none).alias(column))
+    return rows.where(F.size("hits") == 0).select("doc.*", none.alias(column)).unionByName(marked)
