@@ -18,36 +18,54 @@ from kraal.llm.tables import stored
 from kraal.sources.raw import read_table
 
 
+def free_name(docs: DataFrame, name: str) -> str:
+    """The name, with underscores before it if the table has such a column, in whatever case."""
+    taken = {column.lower() for column in docs.columns}
+    while name in taken:
+        name = f"_{name}"
+    return name
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop texts without a letter and texts unlike every language labelled in the table."""
+    """Drop texts without a letter and texts unlike every language labelled in the table.
+
+    If the table labels none, all texts with a letter stay.
+    """
     model = language_id.learn_languages(docs)
-    judged = docs.withColumn("found_language", language_id.identify(F.col("text"), model))
-    return judged.where("not found_language.rejected").select(docs.columns)
+    if model is None:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = free_name(docs, "language")
+    judged = docs.withColumn(found, language_id.identify(F.col("text"), model))
+    return judged.where(~F.col(found)["rejected"]).select(docs.columns)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near-duplicates.
+    """Keep one row of each group of near-duplicates, that with the smallest id.
 
-    Rows without an id cannot be told apart, so they all stay.
+    Rows are told apart by their place and not by their id, so a text whose id another text has, or that
+    has none, is kept or dropped by its own group alone.
     """
-    groups = simhash.near_duplicate_groups(docs)
-    first = groups.where("doc_id = component_id").select("doc_id").distinct()
-    kept = docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return kept.unionByName(docs.where("doc_id is null")).select(docs.columns)
+    rows = stored(docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("number")), "corpus_rows")
+    # Rows without an id come after those with one.
+    place = F.struct(F.col("doc.doc_id").isNull().alias("unnamed"), "doc.doc_id", "number")
+    groups = simhash.near_duplicate_groups(rows.select(place.alias("doc_id"), "doc.text"))
+    first = groups.where("doc_id = component_id").select("doc_id.number")
+    return rows.join(first, "number", "left_semi").select("doc.*")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents that hold a passage of a benchmark item."""
-    marked = decontamination.mark_leaks(docs, read_table(spark, root, "benchmark"), "found_leaks")
-    return marked.where(F.size("found_leaks") == 0).select(docs.columns)
+    leaks = free_name(docs, "leaks")
+    marked = decontamination.mark_leaks(docs, read_table(spark, root, "benchmark"), leaks)
+    return marked.where(F.size(leaks) == 0).select(docs.columns)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Replace secrets in the texts by a mask; every document stays."""
-    found = docs.withColumn("found_known", secrets.known_secrets(F.col("text")))
-    found = found.withColumn("found_random", secrets.random_strings(F.col("text"), F.col("found_known")))
-    masked = secrets.masked(F.col("text"), F.concat("found_known", "found_random"))
-    clean = found.withColumn("text", masked)
+    known, random = free_name(docs, "known"), free_name(docs, "random")
+    found = docs.withColumn(known, secrets.known_secrets(F.col("text")))
+    found = found.withColumn(random, secrets.random_strings(F.col("text"), F.col(known)))
+    clean = found.withColumn("text", secrets.masked(F.col("text"), F.concat(known, random)))
     if "n_chars" in docs.columns:
         clean = clean.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     return clean.select(docs.columns)
