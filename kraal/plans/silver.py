@@ -13,8 +13,9 @@ from kraal.operators.current import latest_versions, null_key_rows
 from kraal.functions.typing import silver_column
 from kraal.operators.silver import as_of, labelled_current, load_dimension
 from kraal.plans.common import INCIDENT_COLUMNS_SQL, INCIDENT_LATEST_ORDER_SQL, raw
+from kraal.plans.history import resume_as_written
 from kraal.session import run_folder
-from kraal.sources.tables import publish, published
+from kraal.sources.tables import HistoryTable, publish, published
 from kraal.specs import DIM_DATE, DIM_RANGER, DIM_ZONE, FACT_INCIDENTS, FACT_PATROL, TableSpec
 
 # Instant of the point-in-time incident snapshot.
@@ -34,13 +35,19 @@ def silver_dim_zone(spark: SparkSession, root: str) -> DataFrame:
 
 
 def silver_fact_incidents(spark: SparkSession, root: str) -> DataFrame:
-    """Incident history as the as-written merge leaves it after every landed batch."""
-    return scd.replay_as_written(raw(spark, root, FACT_INCIDENTS.raw_table), FACT_INCIDENTS)
+    """Incident history as the as-written merge leaves it after every landed batch, stored as a history table."""
+    return _stored_as_written(spark, root, FACT_INCIDENTS)
 
 
 def silver_fact_patrol(spark: SparkSession, root: str) -> DataFrame:
-    """Patrol history as the as-written merge leaves it after every landed batch."""
-    return scd.replay_as_written(raw(spark, root, FACT_PATROL.raw_table), FACT_PATROL)
+    """Patrol history as the as-written merge leaves it after every landed batch, stored as a history table."""
+    return _stored_as_written(spark, root, FACT_PATROL)
+
+
+def _stored_as_written(spark: SparkSession, root: str, spec: TableSpec) -> DataFrame:
+    history = HistoryTable(spark, f"{run_folder(spark, 'as_written')}/{spec.name}", scd.history_schema(spec))
+    resume_as_written(raw(spark, root, spec.raw_table), spec, history)
+    return history.read()
 
 
 def scd2_complete_incidents(spark: SparkSession, root: str) -> DataFrame:

@@ -114,6 +114,24 @@ def test_replay_equals_batch_by_batch_merges(spark, small, spec, complete):
         assert table.runs().where(F.col("status") == "SUCCESS").count() == 4
 
 
+@pytest.mark.parametrize("steps", [(1, 3), (1, 2, 3)], ids=["backlog", "daily"])
+def test_stored_as_written_history_resumes_from_its_current_rows(spark, steps):
+    # Key 6 comes twice in one batch while it has no current row, and key 7 only in the last batch.
+    rows = THREE_RUNS + [(6, "x", 1, 1), (6, "y", 1, 1), (7, "x", 3, 3)]
+    batches = _batches_df(spark, rows)
+    history = HistoryTable(spark, tempfile.mkdtemp(prefix="resumed-"), scd.history_schema(FACT_INCIDENTS), slice_bits=1)
+    taken = [daily.resume_as_written(batches.where(F.col("batch_id") <= step), FACT_INCIDENTS, history) for step in steps]
+    assert sum(taken) == 3 and _rows(history.read()) == _rows(scd.replay_as_written(batches, FACT_INCIDENTS))
+    # A second run, also of another writer after a restart, finds nothing to do.
+    again = HistoryTable(spark, history.base, history.schema, slice_bits=1)
+    assert daily.resume_as_written(batches, FACT_INCIDENTS, again) == 0
+    # A run that fails leaves the history as it was.
+    bad = _batches_df(spark, rows + [(1, "x", 4, 4), (1, "z", 4, 4)])
+    with pytest.raises(Exception, match="different rows"):
+        daily.resume_as_written(bad, FACT_INCIDENTS, again)
+    assert _rows(again.read()) == _rows(history.read())
+
+
 def test_growth_equals_merging_the_batches_one_by_one(spark):
     rows = [(1, "Escaped", 1, 1), (2, "Escaped", 1, 1), (None, "Escaped", 1, 1), (1, "Arrested", 2, 2), (None, "Escaped", 2, 2),
             (1, "Arrested", 3, 3), (1, None, 4, 3), (3, "Escaped", 4, 3), (None, "Arrested", 4, 3)]
