@@ -8,7 +8,10 @@ landing writes and archive copies are distributed Spark jobs.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
+from threading import Lock
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -25,6 +28,8 @@ from kraal.specs import ALL_TABLES, FACT_INCIDENTS, FACT_PATROL, TableSpec
 
 # Time of the scheduled run the extract jobs are evaluated for.
 RUN_TS = dt.datetime(2024, 1, 1)
+# Tables that are landed at the same time.
+TABLES_AT_ONCE = 4
 
 AUDIT_SCHEMA = T.StructType([
     T.StructField("batch_id", T.LongType()),
@@ -49,7 +54,8 @@ def _sources(spark: SparkSession, root: str) -> dict[str, DataFrame]:
 
 def ingest(spark: SparkSession, load_list: DataFrame, audit: DataFrame, sources: dict[str, DataFrame],
            landing_root: str, run_ts: dt.datetime, batch_id: int, audit_path: str | None = None,
-           raise_on_failure: bool = True, increments: bool = True, log: bool = True) -> DataFrame:
+           raise_on_failure: bool = True, increments: bool = True, log: bool = True,
+           at_once: int = TABLES_AT_ONCE) -> DataFrame:
     """Land every active, valid load-list entry and return one audit row per entry.
 
     Full loads take every row; increments take rows strictly after the table's
@@ -59,6 +65,9 @@ def ingest(spark: SparkSession, load_list: DataFrame, audit: DataFrame, sources:
     recorded and does not stop the others; after all entries an
     ``IngestError`` is raised if any failed (unless ``raise_on_failure`` is off).
 
+    Up to ``at_once`` tables are landed side by side, so a slow one holds up no other; the audit rows keep
+    the order of the load list. Set ``spark.scheduler.mode`` to ``FAIR`` to share the cores evenly among them.
+
     Increments follow the watermark column that the load list names. Without
     ``increments`` those tables are taken in full too, which also lands late rows
     and edits. Any table in ``sources`` can be landed. Without ``log`` the caller
@@ -68,8 +77,9 @@ def ingest(spark: SparkSession, load_list: DataFrame, audit: DataFrame, sources:
         load_list.select("tablename", "loadtype"), "tablename").collect()
     safe = {r["tablename"]: r["safe_watermark"] for r in loads.safe_watermarks(audit, run_ts).collect()}
     previous = _previous_landings(spark, audit_path)
-    results = []
-    for e in entries:
+    archiving = Lock()  # all tables share the archive's folder, which takes one writer at a time
+
+    def land_entry(e) -> dict:
         name, mode = e["tablename"], e["load_mode"]
         row = dict(batch_id=batch_id, tablename=name, loadtype=mode, status=None, record_count=None,
                    high_watermark=None, load_timestamp=run_ts, message=None, landing_path=None)
@@ -86,11 +96,17 @@ def ingest(spark: SparkSession, load_list: DataFrame, audit: DataFrame, sources:
                 since = (safe.get(name) or loads.NEVER_LOADED) if column and increments else None
                 row.update(_land_one(spark, spec, sources[name], column, since, landing_root, run_ts, batch_id))
                 if previous.get(name):
-                    landing.archive_batches(spark, [previous[name]], f"{landing_root}/archive")
+                    with archiving:
+                        landing.archive_batches(spark, [previous[name]], f"{landing_root}/archive")
             except Exception as exc:  # one table's failure must not stop the others
                 row.update(status="FAILED", message=str(exc).strip() or type(exc).__name__, record_count=None,
                            high_watermark=None)
-        results.append(row)
+        return row
+
+    with ThreadPoolExecutor(at_once) as pool:
+        # Wrapped once for each entry, since every wrapper holds one set of the session's local properties.
+        jobs = [pool.submit(inheritable_thread_target(spark)(land_entry), entry) for entry in entries]
+        results = [job.result() for job in jobs]
     report = spark.createDataFrame([tuple(r[f.name] for f in AUDIT_SCHEMA.fields) for r in results], AUDIT_SCHEMA)
     if audit_path and log:
         report.coalesce(1).write.mode("append").parquet(audit_path)

@@ -2,9 +2,11 @@
 
 import datetime as dt
 import decimal
+import glob
 import json
 import os
 import re
+import time
 
 import duckdb
 import pytest
@@ -84,6 +86,30 @@ def test_failed_table_does_not_stop_others(spark, small):
     assert archived.where(F.col("batch_id") == 7).count() == raw(spark, small, "park_zones").count()
 
 
+def test_a_slow_table_holds_up_no_other(spark, small):
+    from kraal.plans.common import raw
+    base = os.path.join(spark.conf.get("spark.checkpoint.dir"), "side-by-side")
+    tables = {"dim_zone": "park_zones", "dim_ranger": "park_rangers", "dim_date": "calendar_days"}
+    sources = {name: raw(spark, small, table) for name, table in tables.items()}
+    landed = []
+
+    class Slow(dict):
+        """Sources of which the first listed one opens only after all others have landed."""
+        def __getitem__(self, name):
+            if name == "dim_zone":
+                deadline = time.monotonic() + 300
+                while len(landed) < 2 and time.monotonic() < deadline:
+                    landed[:] = glob.glob(f"{base}/landing/*/*/*/_SUCCESS")
+                    time.sleep(0.1)
+            return super().__getitem__(name)
+
+    load_list = spark.createDataFrame([("db", name, "full", None, "1", None) for name in tables],
+                                      "database string, tablename string, loadtype string, watermark string, is_active string, target_path string")
+    report = ingest.ingest(spark, load_list, raw(spark, small, "load_audit"), Slow(sources), f"{base}/landing", dt.datetime(2024, 1, 1), 7)
+    assert {r["tablename"]: r["record_count"] for r in report.collect()} == {name: df.count() for name, df in sources.items()}
+    assert len(landed) == 2
+
+
 def _as_text(row):
     return tuple(str(x) for x in row)
 
