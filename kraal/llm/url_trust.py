@@ -12,11 +12,14 @@ from kraal.llm.tables import stored
 ALLOW, BLOCK = "allow", "block"
 #: Share of a host's score that it passes on along its links.
 DAMPING = 0.85
-ROUNDS = 20
 #: Rounds between two writes of the scores, which cut the growing plan.
 STORE_EVERY = 5
-#: A host is blocked if its distrust is at least this share of its trust and distrust together.
+#: Scores have settled once a round changes none by more than this part of its host's highest possible score.
+SETTLED = 1e-4
+#: A host is blocked if its distrust is at least this share of its trust and distrust together,
 BLOCK_SHARE = 0.5
+#: and at least this part of what it would be if every host were blocked. One stray link is no reason.
+LEAST_DISTRUST = 0.05
 
 
 @dataclass(frozen=True)
@@ -69,26 +72,29 @@ def host_links(pages: DataFrame) -> DataFrame:
 
 
 def spread(hosts: DataFrame, links: DataFrame, seed: str) -> DataFrame:
-    """Personalised PageRank: ``host`` and ``score``, where the score starts from and returns to the seeds.
+    """Personalised PageRank: ``host``, ``score``, and ``highest``, its score if every host were a seed.
 
-    ``hosts`` has ``host`` and the number column ``seed``, whose values are scaled to a sum of 1. What
-    a host without links would pass on is lost, which lowers all scores alike.
+    ``hosts`` has ``host`` and the column ``seed``, 1 for seeds and 0 for others. Every seed gives out the same
+    amount, however many there are, so seeds that don't lead to a host leave its score alone. What hosts without
+    links would pass on goes back to the seeds: that raises all scores by one factor, which is left out
+    here, as it would be in ``highest`` too. Scaled to a sum of 1, the scores are the usual ones.
     """
-    total = hosts.agg(F.sum(seed)).first()[0] or 0
-    start = hosts.select("host", (F.col(seed) / F.lit(float(total) or 1.0)).alias("start"))
+    start = hosts.select("host", ((1 - DAMPING) * F.col(seed)).alias("start"))
     shares = links.join(links.groupBy("source").agg(F.sum("links").alias("all")), "source").select(
         "source", "target", (F.col("links") / F.col("all")).alias("share"))
-    score = start.withColumnRenamed("start", "score")
-    if not total or links.isEmpty():
-        return score
-    for number in range(1, ROUNDS + 1):
-        passed = (shares.join(score.where("score > 0").withColumnRenamed("host", "source"), "source")
-                  .groupBy(F.col("target").alias("host")).agg(F.sum(F.col("share") * F.col("score")).alias("got")))
-        score = start.join(passed, "host", "left").select("host", (
-            (1 - DAMPING) * F.col("start") + DAMPING * F.coalesce("got", F.lit(0.0))).alias("score"))
-        if number % STORE_EVERY == 0:
-            score = stored(score, "url_trust")
-    return score
+    score = start.select("host", F.col("start").alias("score"), F.lit(1 - DAMPING).alias("highest"), F.lit(0.0).alias("before"))
+    settled = links.isEmpty()
+    while not settled:
+        for _ in range(STORE_EVERY):
+            passed = (shares.join(score.withColumnRenamed("host", "source"), "source").groupBy(F.col("target").alias("host"))
+                      .agg(F.sum(F.col("share") * F.col("score")).alias("got"), F.sum(F.col("share") * F.col("highest")).alias("most")))
+            score = (start.join(score.select("host", F.col("highest").alias("before")), "host").join(passed, "host", "left").select(
+                "host", (F.col("start") + DAMPING * F.coalesce("got", F.lit(0.0))).alias("score"),
+                (1 - DAMPING + DAMPING * F.coalesce("most", F.lit(0.0))).alias("highest"), "before"))
+        score = stored(score, "url_trust")
+        # Every round adds to ``highest`` at least what it adds to the score.
+        settled = score.agg(F.max(1 - F.col("before") / F.col("highest"))).first()[0] <= SETTLED
+    return score.select("host", "score", "highest")
 
 
 def judge_urls(pages: DataFrame, rules: list[Rule]) -> DataFrame:
@@ -96,10 +102,12 @@ def judge_urls(pages: DataFrame, rules: list[Rule]) -> DataFrame:
 
     The longest fitting rule decides. Other pages follow their host. Trust spreads along links from
     hosts with an allowed page that no rule blocks whole; distrust spreads against the links, from
-    hosts that a rule blocks whole to those that link there. A host whose distrust reaches
-    ``BLOCK_SHARE`` of both is blocked, every other one allowed, also when neither reaches it. A rule
+    hosts that a rule blocks whole to those that link there. Each is measured as a part of the highest score
+    that its host could have, so the two compare. A host whose distrust reaches ``BLOCK_SHARE`` of both, and
+    ``LEAST_DISTRUST``, is blocked, every other one allowed, also when neither reaches it. A rule
     for part of a host's paths says nothing about the rest. Pages with a null or malformed url have
-    an empty host and path and are allowed; a null html has no links.
+    an empty host and path and are allowed; a null html has no links. Repeated pages are judged alike, each
+    with its own row.
     """
     host, path = url_host(F.col("url")), url_path(F.col("url"))
     placed = pages.select("page_id", host.alias("host"), path.alias("path"))
@@ -113,10 +121,11 @@ def judge_urls(pages: DataFrame, rules: list[Rule]) -> DataFrame:
     blocked = F.coalesce(whole == BLOCK, F.lit(False)).cast("int")
     hosts = stored(hosts.select("host", blocked.alias("blocked"), (F.col("allowed") * (1 - blocked)).alias("trusted")), "url_trust")
     back = links.select(F.col("target").alias("source"), F.col("source").alias("target"), "links")
-    trust = spread(hosts, links, "trusted").withColumnRenamed("score", "trust")
-    distrust = spread(hosts, back, "blocked").withColumnRenamed("score", "doubt")
+    part = F.col("score") / F.col("highest")
+    trust = spread(hosts, links, "trusted").select("host", part.alias("trust"))
+    doubt = spread(hosts, back, "blocked").select("host", part.alias("doubt"))
     both = F.col("trust") + F.col("doubt")
-    share = trust.join(distrust, "host").select("host", F.when(both > 0, F.col("doubt") / both).otherwise(0.0).alias("distrust"))
-    by_host = F.when(F.col("distrust") >= BLOCK_SHARE, BLOCK).otherwise(ALLOW)
+    share = trust.join(doubt, "host").select("host", "doubt", F.when(both > 0, F.col("doubt") / both).otherwise(0.0).alias("distrust"))
+    by_host = F.when((F.col("distrust") >= BLOCK_SHARE) & (F.col("doubt") >= LEAST_DISTRUST), BLOCK).otherwise(ALLOW)
     return (judged.join(share, "host", "left")
             .select("page_id", "host", "path", "rule", F.coalesce("verdict", by_host).alias("verdict"), "distrust"))
