@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import string
+from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -30,27 +31,77 @@ ALLOWED = ((r"(?i)(?<![a-z0-9])[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}(?![a-z0
 PLAIN_PART = r"(?<![A-Za-z0-9])(?:[A-Za-z][a-z]*|[A-Z]+|[0-9]+)(?![A-Za-z0-9])"
 ENTROPY = "entropy"
 SPANS = "array<struct<start:int,rank:int,end:int,kind:string>>"
+#: Matches whose places are worked out together, so that the time for a text grows in line with its matches.
+BLOCK = 256
 
 
 def _no_spans() -> Column:
     return F.array().cast(SPANS)
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value worked out once however often it is used."""
+    return F.element_at(F.transform(F.array(value), use), 1)
+
+
+def _by_block(items: Column, use: Callable[[Column], Column]) -> Column:
+    """Array of ``use(block)`` for all blocks of up to ``BLOCK`` neighbouring items."""
+    return _once(items, lambda all_items: F.transform(
+        F.sequence(F.lit(0), F.floor(F.size(all_items) / BLOCK).cast("int")),
+        lambda number: use(F.slice(all_items, number * BLOCK + 1, BLOCK))))
+
+
+def _with_places(items: Column, item_type: str, onward: Callable[[Column, Column], Column]) -> Column:
+    """The items with the place ``at`` reached before each; ``onward(at, item)`` is the place after it.
+
+    Adding to an array copies it. So places are gathered by block, and the blocks put together at the end.
+    """
+    placed = f"array<struct<at:int,item:{item_type}>>"
+
+    def state(at: Column, found: Column) -> Column:
+        return F.struct(at.alias("at"), found.alias("found"))
+
+    def step(before: Column, item: Column) -> Column:
+        here = F.struct(before["at"].alias("at"), item.alias("item"))
+        return state(onward(before["at"], item), F.array_append(before["found"], here))
+
+    def block_step(before: Column, block: Column) -> Column:
+        within = F.aggregate(block, state(before["at"], F.array().cast(placed)), step)
+        return _once(within, lambda after: state(after["at"], F.array_append(before["found"], after["found"])))
+
+    return F.aggregate(_by_block(items, lambda block: block), state(F.lit(0), F.array().cast(f"array<{placed}>")), block_step,
+                       lambda last: F.flatten(last["found"]))
+
+
 def _matches(text: Column, pattern: str) -> Column:
     """Leftmost non-overlapping matches of a pattern, as structs of ``start`` and ``hit``.
 
     Splitting at the pattern gives the stretches between the matches, and so their places.
     """
     pairs = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("hit"))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,hit:string>>").alias("found"))
+    # The stretch after the last match has no match beside it.
+    placed = _with_places(F.filter(pairs, lambda pair: pair["hit"].isNotNull()), "struct<gap:string,hit:string>",
+                          lambda at, pair: at + F.length(pair["gap"]) + F.length(pair["hit"]))
+    return F.transform(placed, lambda m: F.struct((m["at"] + F.length(m["item"]["gap"])).alias("start"), m["item"]["hit"].alias("hit")))
 
-    def step(state: Column, pair: Column) -> Column:
-        at = state["at"] + F.length(pair["gap"])
-        return F.struct((at + F.length(pair["hit"])).alias("at"),
-                        F.array_append(state["found"], F.struct(at.alias("start"), pair["hit"].alias("hit"))).alias("found"))
 
-    # The stretch after the last match has no match beside it.
-    return F.aggregate(F.filter(pairs, lambda pair: pair["hit"].isNotNull()), start, step, lambda state: state["found"])
+def _stretches(text: Column, spans: Column) -> Column:
+    """For each span in order: the text ``before`` it that no span covers, whether it ``opens`` a covered part, and the ``width`` it adds.
+
+    A last entry holds the text after all spans. Each block is cut from the text first, as finding a place
+    in a text takes time by its length.
+    """
+    last = F.struct(F.length(text).alias("start"), F.lit(None).cast("int").alias("rank"), F.length(text).alias("end"), F.lit(None).cast("string").alias("kind"))
+    placed = _with_places(F.concat(F.array_sort(spans), F.array(last).cast(SPANS)), SPANS[6:-1], lambda at, span: F.greatest(at, span["end"]))
+
+    def cut(block: Column) -> Column:
+        base, end = F.get(block, F.lit(0))["at"], F.array_max(F.transform(block, lambda m: F.greatest(m["at"], m["item"]["start"])))
+        return _once(F.struct(base.alias("base"), F.substr(text, base + 1, end - base).alias("text")), lambda part: F.transform(block, lambda m: F.struct(
+            F.substr(part["text"], m["at"] - part["base"] + 1, F.greatest(F.lit(0), m["item"]["start"] - m["at"])).alias("before"),
+            (m["item"]["start"] >= m["at"]).alias("opens"),
+            (F.greatest(m["at"], m["item"]["end"]) - F.greatest(m["at"], m["item"]["start"])).alias("width"))))
+
+    return F.flatten(_by_block(placed, cut))
 
 
 def _known(text: Column, rank: int) -> Column:
@@ -77,26 +128,31 @@ def _least_bits(traits: Column) -> Column:
 def _peak(candidate: Column) -> Column:
     """First start and last end of the windows whose entropy reaches the level of their class; nulls if none does.
 
-    The fold keeps one count per ASCII character. Each step adds the character that enters the window
-    and takes off the one that leaves, and changes the sum of n * log2(n) by just those two counts.
+    The counts of a window are a string with one character per ASCII character, whose code is the count.
+    Each step changes the two counts of the character that enters the window and the one that leaves,
+    and the sum of n * log2(n) by just those two. The first window slides in from blanks.
     """
     weights = F.array(*(F.lit(n * math.log2(n) if n else 0.0) for n in range(WINDOW + 2)))
     table = F.array(*map(F.lit, TRAITS))
+    blank = ord(" ")
     codes = F.transform(F.split(candidate, ""), F.ascii)
-    earlier = F.concat(F.array_repeat(F.lit(None).cast("int"), WINDOW), codes)
+    earlier = F.concat(F.array_repeat(F.lit(blank), WINDOW), codes)
     moves = F.filter(F.arrays_zip(codes.alias("enters"), earlier.alias("leaves")), lambda move: move["enters"].isNotNull())
-    start = F.struct(F.array_repeat(F.lit(0), 128).alias("counts"), F.lit(0.0).alias("sum"), F.lit(0).alias("end"), F.lit(0).alias("traits"),
-                     F.lit(None).cast("int").alias("first"), F.lit(None).cast("int").alias("last"))
+    start = F.struct(F.lit("".join(chr(WINDOW * (code == blank)) for code in range(128))).alias("counts"), F.lit(WINDOW * math.log2(WINDOW)).alias("sum"),
+                     F.lit(0).alias("end"), F.lit(WINDOW * TRAITS[blank]).alias("traits"), F.lit(None).cast("int").alias("first"), F.lit(None).cast("int").alias("last"))
+
+    def count(counts: Column, code: Column) -> Column:
+        return F.ascii(F.substr(counts, code + 1, F.lit(1)))
 
     def counted(state: Column, move: Column) -> Column:
-        leaves, enters = F.coalesce(move["leaves"], F.lit(-1)), move["enters"]
-        had = F.get(state["counts"], leaves)
-        lost = F.when(leaves >= 0, F.get(weights, had) - F.get(weights, had - 1)).otherwise(0.0)
-        others = F.get(state["counts"], enters) - (leaves == enters).cast("int")
-        counts = F.transform(state["counts"], lambda n, code: n + (code == enters).cast("int") - (code == leaves).cast("int"))
-        return F.struct(counts.alias("counts"), (state["sum"] - lost + F.get(weights, others + 1) - F.get(weights, others)).alias("sum"),
-                        (state["end"] + 1).alias("end"),
-                        (state["traits"] + F.get(table, enters) - F.coalesce(F.get(table, leaves), F.lit(0))).alias("traits"), state["first"].alias("first"), state["last"].alias("last"))
+        leaves, enters = move["leaves"], move["enters"]
+        had = count(state["counts"], leaves)
+        others = count(state["counts"], enters) - (leaves == enters).cast("int")
+        fewer = F.overlay(state["counts"], F.char(had - 1), leaves + 1, F.lit(1))
+        change = F.get(weights, had - 1) - F.get(weights, had) + F.get(weights, others + 1) - F.get(weights, others)
+        return F.struct(F.overlay(fewer, F.char(others + 1), enters + 1, F.lit(1)).alias("counts"), (state["sum"] + change).alias("sum"),
+                        (state["end"] + 1).alias("end"), (state["traits"] + F.get(table, enters) - F.get(table, leaves)).alias("traits"),
+                        state["first"].alias("first"), state["last"].alias("last"))
 
     def looked(state: Column) -> Column:
         hot = (state["end"] >= WINDOW) & (math.log2(WINDOW) - state["sum"] / WINDOW >= _least_bits(state["traits"]))
@@ -104,8 +160,7 @@ def _peak(candidate: Column) -> Column:
                         F.when(hot & state["first"].isNull(), state["end"] - WINDOW).otherwise(state["first"]).alias("first"),
                         F.when(hot, state["end"]).otherwise(state["last"]).alias("last"))
 
-    # The one-element array holds the new counts, so that looking at them doesn't work them out again.
-    return F.aggregate(moves, start, lambda state, move: F.element_at(F.transform(F.array(counted(state, move)), looked), 1),
+    return F.aggregate(moves, start, lambda state, move: _once(counted(state, move), looked),
                        lambda state: F.struct(state["first"].alias("first"), state["last"].alias("last")))
 
 
@@ -121,15 +176,8 @@ def _random(text: Column) -> Column:
 
 def _unexplained(text: Column, known: Column) -> Column:
     """The text with known spans and allowed parts blanked, so that all other characters keep their places."""
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
-
-    def step(state: Column, span: Column) -> Column:
-        first, end = F.greatest(state["at"], span["start"]), F.greatest(state["at"], span["end"])
-        return F.struct(end.alias("at"), F.concat(state["out"], F.substr(text, state["at"] + 1, first - state["at"]),
-                                                  F.repeat(F.lit(" "), end - first)).alias("out"))
-
-    rest = F.aggregate(F.array_sort(known), start, step, lambda state: F.concat(state["out"], F.substr(text, state["at"] + 1, F.length(text))))
-    rest = F.when(F.size(known) > 0, rest).otherwise(text)
+    blanked = F.array_join(F.transform(_stretches(text, known), lambda s: F.concat(s["before"], F.repeat(F.lit(" "), s["width"]))), "")
+    rest = F.when(F.size(known) > 0, blanked).otherwise(text)
     for pattern, length in ALLOWED:
         rest = F.regexp_replace(rest, pattern, " " * length)
     return rest
@@ -153,9 +201,7 @@ def random_strings(text: Column, known: Column) -> Column:
     level of the character class of that window, so that a prefix doesn't hide what follows it.
     """
     text = F.coalesce(text, F.lit(""))
-    # The one-element array holds the blanked text, so that it is worked out once.
-    found = F.element_at(F.transform(F.array(_unexplained(text, known)), _random), 1)
-    return F.when(text.rlike(CANDIDATE), found).otherwise(_no_spans())
+    return F.when(text.rlike(CANDIDATE), _once(_unexplained(text, known), _random)).otherwise(_no_spans())
 
 
 def labels(spans: Column) -> Column:
@@ -165,13 +211,5 @@ def labels(spans: Column) -> Column:
 
 def masked(text: Column, spans: Column, mask: str = "[SECRET]") -> Column:
     """The text with every span replaced by ``mask``, overlapping ones by a single mask."""
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
-
-    def step(state: Column, span: Column) -> Column:
-        before = F.substr(text, state["at"] + 1, span["start"] - state["at"])
-        return F.struct(F.greatest(state["at"], span["end"]).alias("at"),
-                        F.when((span["start"] >= state["at"]), F.concat(state["out"], before, F.lit(mask)))
-                        .otherwise(state["out"]).alias("out"))
-
-    whole = F.aggregate(F.array_sort(spans), start, step, lambda state: F.concat(state["out"], F.substr(text, state["at"] + 1, F.length(text))))
-    return F.when(F.size(spans) > 0, whole).otherwise(text)
+    visible = F.filter(_stretches(text, spans), lambda stretch: stretch["opens"])
+    return F.when(F.size(spans) > 0, F.array_join(F.transform(visible, lambda stretch: stretch["before"]), mask)).otherwise(text)

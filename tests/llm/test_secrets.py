@@ -82,3 +82,11 @@ def test_window_entropy_equals_a_plain_count(spark):
         windows = [Counter(text[i:i + WINDOW]).values() for i in range(len(text) - WINDOW + 1)]
         hot = [i for i, counts in enumerate(windows) if -sum(n / WINDOW * log2(n / WINDOW) for n in counts) >= LEAST_BITS]
         assert more == (f"entropy:{hot[0]}:{hot[-1] + WINDOW}" if hot and "abcdefghij" not in text else "")
+
+
+def test_places_hold_over_many_matches(spark):
+    part = f"é token={'x1' * 4} {KEY} "
+    text = part * 5000
+    (known, _, clean), = scan(spark, [text])
+    assert known == plain(text)
+    assert clean == "é [SECRET] [SECRET] " * 5000
