@@ -161,3 +161,14 @@ def seasonal_forecast(counts: DataFrame, zones: DataFrame, start: Column, horizo
             .select("zone_id", F.date_format("_month", "yyyy-MM").alias("month"), "level",
                     F.coalesce("seasonal_index", F.lit(1.0)).alias("seasonal_index"),
                     (F.col("level") * F.coalesce("seasonal_index", F.lit(1.0))).alias("forecast_incidents")))
+
+
+def backtest(counts: DataFrame, zones: DataFrame, start: Column, horizon: int = 12) -> DataFrame:
+    """``seasonal_forecast`` for months that have passed, beside their counts and those of a year before."""
+    forecast = seasonal_forecast(counts, zones, start, horizon)
+    span = counts.where((F.col("month") >= F.add_months(start, -12)) & (F.col("month") < F.add_months(start, horizon)))
+    actual = span.select("zone_id", F.date_format("month", "yyyy-MM").alias("month"), F.col("incidents").alias("actual"))
+    naive = span.select("zone_id", F.date_format(F.add_months("month", 12), "yyyy-MM").alias("month"), F.col("incidents").alias("naive"))
+    return (forecast.join(actual, ["zone_id", "month"], "left").join(naive, ["zone_id", "month"], "left")
+            .select("zone_id", "month", F.coalesce("actual", F.lit(0)).alias("actual"), F.coalesce("naive", F.lit(0)).alias("naive"),
+                    F.col("forecast_incidents").alias("forecast")))

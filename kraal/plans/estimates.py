@@ -36,3 +36,13 @@ def incident_forecast(spark: SparkSession, root: str, horizon: int = 3) -> DataF
     last = counts.agg(F.max("month")).collect()[0][0]
     start = F.add_months(F.lit(last), 1) if last is not None else F.trunc(F.current_date(), "month")
     return estimates.seasonal_forecast(counts, raw(spark, root, "park_zones"), start, horizon)
+
+
+def forecast_backtest(spark: SparkSession, root: str, year: int = 2025) -> DataFrame:
+    """Monthly incidents per zone of one year, forecast from earlier years only, beside what happened and a naive guess.
+
+    The naive guess is the count of the same month a year before.
+    """
+    counts = estimates.monthly_counts(current_incidents(spark, root))
+    start = F.make_date(F.lit(year), F.lit(1), F.lit(1))
+    return estimates.backtest(counts, raw(spark, root, "park_zones"), start)

@@ -182,6 +182,11 @@ class HistoryTable(RunTable):
         """Slices that hold the keys of some rows."""
         return {row[0] for row in rows.select(self._slice()).distinct().collect()}
 
+    def within(self, slices: set[int | None]) -> Column:
+        """Whether a row's key lies in one of the slices."""
+        numbers = [part for part in slices if part is not None]
+        return F.coalesce(self._slice().isin(numbers), F.lit(None in slices))
+
     def _slice(self) -> Column:
         return F.shiftright(F.col(self.key).cast("bigint"), self.slice_bits)
 
@@ -202,10 +207,10 @@ class HistoryTable(RunTable):
     def merged_batches(self) -> set[int]:
         return self._parts().batches
 
-    def read(self) -> DataFrame:
-        """All rows as of the latest successful run, by whichever writer."""
+    def read(self, slices: set[int | None] | None = None) -> DataFrame:
+        """All rows as of the latest successful run, by whichever writer; of the given slices only if there are any."""
         self._known = None
-        return self._scan(self._parts().folders())
+        return self._scan(self._parts().folders(slices))
 
     def read_current(self, slices: set[int | None] | None = None) -> DataFrame:
         """Current rows, of the given slices only if there are any: the input of the next merge."""
@@ -235,6 +240,10 @@ class HistoryTable(RunTable):
         """
         return self._store(df, batch_id, set(self._parts().current) if slices is None else slices, False)
 
+    def rewrite(self, df: DataFrame, batch_id: int | list[int] | None, slices: set[int | None]) -> str:
+        """Write one run that replaces all rows of ``slices``, expired ones too."""
+        return self._store(df, batch_id, slices, True)
+
     def _store(self, df: DataFrame, batch_id: int | list[int] | None, replaced: set[int | None], whole: bool) -> str:
         known, run_id = self._parts(), _new_run_id()
         path = f"{self.runs_path}/run={run_id}"
@@ -293,8 +302,9 @@ class _Parts:
         self.batches, self.current, self.expired = batches, {}, []
 
     def add(self, run_id: str, parts: list) -> None:
-        if any(part["whole"] for part in parts):
-            self.current, self.expired = {}, []
+        replaced = {part["slice"] for part in parts if part["whole"]}
+        self.current = {part: run for part, run in self.current.items() if part not in replaced}
+        self.expired = [(run, part) for run, part in self.expired if part not in replaced]
         for part in parts:
             if not part["is_current"]:
                 self.expired.append((run_id, part["slice"]))
@@ -303,8 +313,9 @@ class _Parts:
             else:
                 self.current.pop(part["slice"], None)
 
-    def folders(self) -> list[str]:
-        return [_folder(run, True, part) for part, run in self.current.items()] + [_folder(run, False, part) for run, part in self.expired]
+    def folders(self, slices: set[int | None] | None = None) -> list[str]:
+        places = [(run, True, part) for part, run in self.current.items()] + [(run, False, part) for run, part in self.expired]
+        return [_folder(*place) for place in places if slices is None or place[2] in slices]
 
     def runs(self) -> set[str]:
         return {*self.current.values(), *(run for run, _ in self.expired)}
