@@ -111,6 +111,16 @@ def _unpack(blobs: list[bytes]) -> np.ndarray:
     return np.array([np.frombuffer(zlib.decompress(blob), np.uint32) for blob in blobs], np.float64)
 
 
+def _weighted(blobs: list[bytes], weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Unit vectors of packed counts, and their size classes."""
+    vectors = _unpack(blobs)
+    sizes = size_classes(vectors)
+    np.log1p(vectors, out=vectors)
+    vectors *= weights
+    vectors /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-12)
+    return vectors, sizes
+
+
 def learn_languages(labelled: DataFrame) -> LanguageModel | None:
     """Learn from the ``text`` and ``lang`` of labelled rows; None when there are none.
 
@@ -129,15 +139,19 @@ def learn_languages(labelled: DataFrame) -> LanguageModel | None:
     rows = sorted((row["lang"], bytes(row["counts"]), bytes(row["opening"])) for row in drawn.collect())
     if not rows:
         return None
-    counts = _unpack([blob for _, blob, _ in rows])
-    weights = np.log((1 + len(rows)) / (1 + (counts > 0).sum(0))) + 0.1
-    vectors, langs = unit(np.log1p(counts) * weights), np.array([lang for lang, _, _ in rows], object)
-    parts = {lang: clustered(vectors[langs == lang], CENTROIDS) for lang in sorted(set(langs))}
-    least = {}
-    for lang, own in parts.items():
-        openings = _unpack([blob for other, _, blob in rows if other == lang])
-        near = np.concatenate([vectors[langs == lang], unit(np.log1p(openings) * weights)]) @ own.T
-        least[lang] = least_cosines(near.max(1), np.concatenate([size_classes(counts[langs == lang]), size_classes(openings)]))
+    holding = sum((_unpack([blob])[0] > 0).astype(int) for _, blob, _ in rows)
+    weights = np.log((1 + len(rows)) / (1 + holding)) + 0.1
+    parts, least = {}, {}
+    # One language at a time, since counts take far more memory unpacked.
+    for lang in sorted({lang for lang, _, _ in rows}):
+        vectors, sizes = _weighted([blob for own, blob, _ in rows if own == lang], weights)
+        parts[lang] = clustered(vectors, CENTROIDS)
+        near = (vectors @ parts[lang].T).max(1)
+        del vectors
+        openings, opening_sizes = _weighted([blob for own, _, blob in rows if own == lang], weights)
+        near = np.concatenate([near, (openings @ parts[lang].T).max(1)])
+        del openings
+        least[lang] = least_cosines(near, np.concatenate([sizes, opening_sizes]))
     return LanguageModel([lang for lang, own in parts.items() for _ in own], np.concatenate(list(parts.values())), weights, least)
 
 
