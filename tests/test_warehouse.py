@@ -109,3 +109,29 @@ def test_late_edits_arrive_from_few_ranges(spark):
     changed = source.withColumn("a", F.when(F.col("k") == 5000, "late").otherwise(F.col("a")))
     ranges = sync.differing_ranges(changed, source, "k", 4)
     assert sync.within(changed, "k", ranges, 4).count() == 8
+
+
+def test_a_backlog_is_merged_in_one_pass_with_a_run_for_each_batch(spark):
+    landed = [incident(n, 1) for n in range(30)] + [incident(None, 1)]
+    for batch in range(2, 8):
+        landed += [incident(3 * batch, batch, f"v{batch}"), incident(7, batch, None if batch % 2 else "y"), incident(None, batch, f"v{batch // 4}")]
+    batches = spark.createDataFrame(landed, SCHEMA)
+    late = batches.where("batch_id > 3 or batch_id = 2")
+    tables = {name: HistoryTable(spark, run_folder(spark, name), scd.history_schema(FACT_INCIDENTS), slice_bits=3) for name in ("single", "whole", "resumed")}
+    for part in (batches.where("batch_id in (1, 3)"), late):
+        for batch_id, _ in history.landed_order(part):
+            history.merge_landed_batches(part.where(F.col("batch_id") == batch_id), FACT_INCIDENTS, tables["single"])
+    jobs = spark.sparkContext.statusTracker()
+    spark.sparkContext.setJobGroup("backlog", "one pass")
+    assert history.merge_landed_batches(batches, FACT_INCIDENTS, tables["whole"]) == 7
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert len(jobs.getJobIdsForGroup("backlog")) < 30
+    assert rows(tables["whole"].read()) == rows(scd.replay_complete(batches, FACT_INCIDENTS))
+    history.merge_landed_batches(batches.where("batch_id in (1, 3)"), FACT_INCIDENTS, tables["resumed"])
+    assert history.merge_landed_batches(batches, FACT_INCIDENTS, tables["resumed"]) == 5
+    want = rows(tables["single"].read())
+    assert rows(tables["resumed"].read()) == want
+    assert tables["resumed"].runs().select("run_id").distinct().count() == 7 and tables["resumed"].last_batch() == 7
+    again = HistoryTable(spark, tables["resumed"].base, tables["resumed"].schema, slice_bits=3)
+    again.compact()
+    assert rows(again.read()) == rows(spark.sql(again.sql())) == want
