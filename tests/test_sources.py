@@ -109,3 +109,19 @@ def test_history_is_readable_after_an_empty_first_run(spark):
     table.write(spark.createDataFrame([], schema), 1)
     assert table.read().count() == 0 and table.read_current().columns == schema.names
     assert table.merged_batches() == {1}
+
+
+def test_landed_files_are_small_and_read_beside_plain_ones(spark):
+    import datetime as dt
+    import glob
+
+    from kraal.sources.landing import bronze, land
+    from kraal.specs import ALL_TABLES
+    spec, base = ALL_TABLES["dim_ranger"], _scratch(spark, "compressed-landing")
+    rangers = spark.range(5000).selectExpr("id AS ranger_id", "concat('Ranger ', id) AS ranger_name", "5 AS years_of_experience")
+    folder = land(rangers, base, spec, dt.date(2024, 1, 2), 7)
+    plain = '{"ranger_id":5000,"ranger_name":"Ranger 5000","years_of_experience":5}\n'
+    assert sum(os.path.getsize(part) for part in glob.glob(f"{folder}/part-*")) < 5000 * len(plain) / 3
+    with open(f"{folder}/older.json", "w") as out:
+        out.write(plain)
+    assert sorted(row["ranger_id"] for row in bronze(spark, folder, spec).collect()) == list(range(5001))
