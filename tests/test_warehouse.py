@@ -10,7 +10,7 @@ from kraal.plans import history, silver, sync, warehouse
 from kraal.plans.common import raw
 from kraal.plans.live_counts import INCREMENTAL_MART_REFRESH_SQL, IncidentCounts, incremental_mart_refresh
 from kraal.session import run_folder
-from kraal.sources.tables import HistoryTable
+from kraal.sources.tables import PARTS_SCHEMA, HistoryTable, log_entries
 from kraal.specs import ALL_TABLES, FACT_INCIDENTS
 from tests.oracle import assert_same
 
@@ -135,3 +135,11 @@ def test_a_backlog_is_merged_in_one_pass_with_a_run_for_each_batch(spark):
     again = HistoryTable(spark, tables["resumed"].base, tables["resumed"].schema, slice_bits=3)
     again.compact()
     assert rows(again.read()) == rows(spark.sql(again.sql())) == want
+
+
+def test_log_entries_need_no_python_workers(spark, capsys):
+    entries = [("a", True, None, 0, False), ("b", False, 3, 7, True)]
+    rows = log_entries(spark, entries, PARTS_SCHEMA)
+    assert rows.schema == PARTS_SCHEMA and [tuple(row) for row in rows.collect()] == entries
+    rows.explain()
+    assert "LocalTableScan" in capsys.readouterr().out
