@@ -7,6 +7,7 @@ import json
 import os
 import re
 import time
+from pathlib import Path
 
 import duckdb
 import pytest
@@ -294,6 +295,19 @@ def test_rotation_batch_by_batch_equals_catching_up(spark, small):
     assert sorted(r[0] for r in stored.collect()) == sorted(r[0] for r in expected.collect())
 
 
+def test_rotation_removes_archived_batches_with_their_folders(spark):
+    rows = [(number, 1, dt.datetime(2024, 1, number), 1, "t", 1, "x", "None", number, dt.datetime(2024, 2, number)) for number in range(1, 7)]
+    batches = spark.createDataFrame(rows, "incident_id long, date_id int, date timestamp, zone_id long, incident_type string, "
+                                          "animals_involved int, outcome string, animals string, batch_id long, landed_at timestamp")
+    rotation = LandingRotation(spark, FACT_INCIDENTS)
+    for wanted in ([2, 3, 5], [1, 4], [5], [6]):
+        rotation.land(batches.where(F.col("batch_id").isin(wanted)))
+    assert sorted((r.batch_id, r.area, r.archive_day, r.lines) for r in rotation.state().collect()) == [
+        *((number, "archive", f"2024/02/0{number}", 2 if number == 5 else 1) for number in range(1, 6)), (6, "landing", None, 1)]
+    # No empty folders of archived batches are left, which every later read would have to list.
+    assert [path.name for path in Path(rotation.landing.removeprefix("file:")).rglob("label=*")] == ["label=fact_incidents_06022024"]
+
+
 def _rebuilt(rows):
     """The rebuilt incidents by plain Python, from typed rows (file path, values)."""
     best, unkeyed = {}, set()
